@@ -5,27 +5,28 @@ exact only when every team's matches are processed in order.  Teams that
 never meet, directly or through others, do not influence each other; the
 graph of fixtures is split into connected components with an iterative
 label propagation on Spark, and each component is rated by one
-``applyInPandas`` task over compact rows (ids, time, result).  PageRank is a
-power iteration of joins and grouped sums; the Poisson model is fitted by
+``applyInPandas`` task over compact rows (ids, time, result).  PageRank is
+solved exactly per component the same way; the Poisson model is fitted by
 Spark ML's distributed iteratively reweighted least squares.
 """
 
 from __future__ import annotations
 
+import logging
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.session import ensure_checkpoint_dir, ship_by_value
 
+log = logging.getLogger(__name__)
+
 ELO_START = 1500.0
 ELO_K = 20.0
 PAGERANK_DAMPING = 0.85
-PAGERANK_TOLERANCE = 1e-11
-PAGERANK_MAX_ITERATIONS = 200
-CHECK_EVERY = 5
 
 
 def rated_matches(team_rows: DataFrame) -> DataFrame:
@@ -95,16 +96,16 @@ def _elo_component(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def elo_ratings(team_rows: DataFrame) -> DataFrame:
     """Elo rating after the last match of every team that played (start 1500, K 20)."""
+    ensure_checkpoint_dir(team_rows.sparkSession)
     ship_by_value(sys.modules[__name__])
-    matches = rated_matches(team_rows).where(F.col("ts").isNotNull())
+    matches = rated_matches(team_rows).where(F.col("ts").isNotNull()).checkpoint()
     labels = connected_components(matches.select(F.col("home").alias("src"), F.col("away").alias("dst")))
     tagged = matches.join(labels.withColumnRenamed("node", "home"), "home")
     return tagged.groupBy("label").applyInPandas(_elo_component, _ELO_SCHEMA)
 
 
-def pagerank_edges(team_rows: DataFrame) -> DataFrame:
-    """Weighted result edges: a loss passes 1 to the winner, a draw 0.5 each way."""
-    m = rated_matches(team_rows)
+def pagerank_edges(m: DataFrame) -> DataFrame:
+    """Weighted result edges from rated matches: a loss passes 1 to the winner, a draw 0.5 each way."""
     loser_to_winner = m.where(F.col("s") != 0.5).select(
         F.when(F.col("s") == 1.0, F.col("away")).otherwise(F.col("home")).alias("src"),
         F.when(F.col("s") == 1.0, F.col("home")).otherwise(F.col("away")).alias("dst"),
@@ -117,56 +118,70 @@ def pagerank_edges(team_rows: DataFrame) -> DataFrame:
     return loser_to_winner.unionByName(draw_edges).groupBy("src", "dst").agg(F.sum("w").alias("w"))
 
 
+_PAGERANK_PART_SCHEMA = "teamID bigint, x double, y double, dangling boolean"
+
+
+def _pagerank_component(total_nodes: int):
+    """Solve one component's two linear systems of the PageRank fixed point.
+
+    Within a component, r = x + D*y where (I - d*M) x = (1-d)/N and
+    (I - d*M) y = d/N, M being the column-normalised result edges and D the
+    global dangling mass, which is fixed afterwards from all components.
+    """
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        nodes = pdf.loc[pdf["kind"] == "node", "src"].astype("int64").drop_duplicates().sort_values().to_numpy()
+        index = {int(t): i for i, t in enumerate(nodes)}
+        k = len(nodes)
+        edges = pdf[pdf["kind"] == "edge"]
+        weights = np.zeros((k, k))
+        for a, b, w in zip(edges["src"].to_numpy(), edges["dst"].to_numpy(), edges["w"].to_numpy()):
+            weights[index[int(b)], index[int(a)]] += w
+        out = weights.sum(axis=0)
+        transition = np.divide(weights, out, out=np.zeros_like(weights), where=out > 0)
+        system = np.eye(k) - PAGERANK_DAMPING * transition
+        x = np.linalg.solve(system, np.full(k, (1.0 - PAGERANK_DAMPING) / total_nodes))
+        y = np.linalg.solve(system, np.full(k, PAGERANK_DAMPING / total_nodes))
+        return pd.DataFrame({"teamID": nodes, "x": x, "y": y, "dangling": out == 0})
+
+    return solve
+
+
 def team_pagerank(team_rows: DataFrame) -> DataFrame:
-    """PageRank of teams over result edges, with teeleport 0.15 and dangling mass spread evenly.
+    """PageRank of teams over result edges: damping 0.85, dangling mass spread evenly.
 
-    Power iteration: each round is a join of ranks to edges and a grouped sum;
-    convergence is checked, and lineage cut, every few rounds.
+    Exact, without power iteration: the fixed point is linear in the global
+    dangling mass D, so each connected component of the result graph solves
+    its own two small linear systems in one ``applyInPandas`` task, and D
+    follows from one grouped sum over all components.
     """
     ensure_checkpoint_dir(team_rows.sparkSession)
-    m = rated_matches(team_rows)
+    ship_by_value(sys.modules[__name__])
+    # One small row per match, stored once: every later job reads it instead of the feed.
+    m = rated_matches(team_rows).checkpoint()
     nodes = m.select(F.col("home").alias("teamID")).unionByName(m.select(F.col("away").alias("teamID"))).distinct()
-    nodes = nodes.checkpoint()
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("pagerank", F.lit(None).cast("double"))
-    edges = pagerank_edges(team_rows)
-    out = edges.groupBy("src").agg(F.sum("w").alias("out"))
-    norm = edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")).checkpoint()
-    has_out = out.select(F.col("src").alias("teamID"), F.lit(True).alias("hasOut"))
-    ranks = nodes.withColumn("pagerank", F.lit(1.0 / n))
-    teleport = (1.0 - PAGERANK_DAMPING) / n
-    for i in range(1, PAGERANK_MAX_ITERATIONS + 1):
-        flagged = ranks.join(has_out, "teamID", "left")
-        dangling = flagged.where(F.col("hasOut").isNull()).agg(F.coalesce(F.sum("pagerank"), F.lit(0.0)).alias("d"))
-        contrib = (
-            norm.join(ranks.withColumnRenamed("teamID", "src"), "src")
-            .groupBy(F.col("dst").alias("teamID"))
-            .agg(F.sum(F.col("pagerank") * F.col("p")).alias("c"))
-        )
-        # The dangling mass is one row: joined on a constant key, it is broadcast.
-        new = (
-            nodes.join(contrib, "teamID", "left")
-            .withColumn("__one", F.lit(1))
-            .join(F.broadcast(dangling.withColumn("__one", F.lit(1))), "__one")
-            .select(
-                "teamID",
-                (F.lit(teleport) + F.lit(PAGERANK_DAMPING) * (F.coalesce("c", F.lit(0.0)) + F.col("d") / n)).alias(
-                    "pagerank"
-                ),
-            )
-        )
-        if i % CHECK_EVERY == 0:
-            new = new.checkpoint()
-            diff = new.join(ranks.withColumnRenamed("pagerank", "old"), "teamID").agg(
-                F.max(F.abs(F.col("pagerank") - F.col("old"))).alias("d")
-            ).first()["d"]
-            ranks = new
-            if diff is not None and diff < PAGERANK_TOLERANCE:
-                break
-        else:
-            ranks = new
-    return ranks
+    labels = connected_components(m.select(F.col("home").alias("src"), F.col("away").alias("dst")))
+    edges = pagerank_edges(m)
+    node_rows = labels.select(
+        "label", F.lit("node").alias("kind"), F.col("node").alias("src"), F.lit(None).cast("bigint").alias("dst"),
+        F.lit(None).cast("double").alias("w"),
+    )
+    edge_rows = edges.join(labels.withColumnRenamed("node", "src"), "src").select(
+        "label", F.lit("edge").alias("kind"), "src", "dst", "w"
+    )
+    parts = node_rows.unionByName(edge_rows).groupBy("label").applyInPandas(
+        _pagerank_component(n), _PAGERANK_PART_SCHEMA
+    )
+    parts = parts.checkpoint()
+    mass = parts.where("dangling").agg(
+        (F.coalesce(F.sum("x"), F.lit(0.0)) / (F.lit(1.0) - F.coalesce(F.sum("y"), F.lit(0.0)))).alias("D")
+    )
+    # The dangling mass is one row: joined on a constant key, it is broadcast.
+    joined = parts.withColumn("__one", F.lit(1)).join(F.broadcast(mass.withColumn("__one", F.lit(1))), "__one")
+    return joined.select("teamID", (F.col("x") + F.col("D") * F.col("y")).alias("pagerank"))
 
 
 def attack_defense_ratings(team_rows: DataFrame, reg: float = 1e-4) -> DataFrame:

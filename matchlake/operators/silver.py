@@ -80,43 +80,67 @@ def _paired(cleaned: DataFrame) -> DataFrame:
     return cleaned.where((F.col("__goals") > 0) & (F.col("__results") > 0))
 
 
-def _field_is_null(field: str):
-    return lambda e: e[field].isNull()
-
-
 def paired_null_profile(cleaned: DataFrame) -> DataFrame:
     """Null fraction of every column of the goal x result pairs, without building them.
 
     A record with g goals and r results stands for g*r pairs: a null scalar
     counts g*r times, a goal whose field is null counts r times, a result whose
-    field is null g times.  Output: ``column``, ``nulls``, ``total``,
-    ``nullFraction`` (null with no pairs), in layout order.
+    field is null g times.  Each record is turned into weighted items (one for
+    its scalars, one per goal, one per result) and a single aggregate, combined
+    map-side, sums the weights of null fields.  Output: ``ord``, ``column``,
+    ``nulls``, ``total``, ``nullFraction`` (null with no pairs), in layout order.
     """
     rows = _paired(cleaned)
     weight = (F.col("__goals") * F.col("__results")).cast("bigint")
-    aggs = [F.sum(weight).alias("__total")]
-    names = []
-    for i, (name, source, field) in enumerate(paired_layout()):
-        names.append(name)
+    layout = paired_layout()
+    scalar_names = [(n, s, f) for n, s, f in layout if s not in ("goals", "matchResults")]
+    scalars = F.struct(
+        *[
+            (F.col(quoted(s)) if f is None else F.col(quoted(s)).getField(f)).alias(n)
+            for n, s, f in scalar_names
+        ]
+    )
+    goal_type = cleaned.schema["goals"].dataType.elementType
+    result_type = cleaned.schema["matchResults"].dataType.elementType
+
+    def item(kind: int, w, scalar=None, goal=None, result=None):
+        return F.struct(
+            F.lit(kind).alias("kind"),
+            w.alias("w"),
+            (scalar if scalar is not None else F.lit(None).cast(scalars_type)).alias("s"),
+            (goal if goal is not None else F.lit(None).cast(goal_type)).alias("g"),
+            (result if result is not None else F.lit(None).cast(result_type)).alias("r"),
+        )
+
+    scalars_type = rows.select(scalars.alias("x")).schema["x"].dataType
+    results_w = F.col("__results").cast("bigint")
+    goals_w = F.col("__goals").cast("bigint")
+    items = F.concat(
+        F.array(item(0, weight, scalar=scalars)),
+        F.transform("goals", lambda g: item(1, results_w, goal=g)),
+        F.transform("matchResults", lambda r: item(2, goals_w, result=r)),
+    )
+    exploded = rows.select(F.explode(items).alias("i"))
+    w = F.col("i.w")
+    aggs = [F.coalesce(F.sum(F.when(F.col("i.kind") == 0, w)), F.lit(0)).alias("__total")]
+    for k, (name, source, field) in enumerate(layout):
         if source == "goals":
-            nulls = F.size(F.filter(source, _field_is_null(field))) * F.col("__results")
+            kind, v = 1, F.col("i.g").getField(field)
         elif source == "matchResults":
-            nulls = F.size(F.filter(source, _field_is_null(field))) * F.col("__goals")
+            kind, v = 2, F.col("i.r").getField(field)
         else:
-            value = F.col(quoted(source)) if field is None else F.col(quoted(source)).getField(field)
-            nulls = F.when(value.isNull(), weight).otherwise(F.lit(0))
-        aggs.append(F.coalesce(F.sum(nulls.cast("bigint")), F.lit(0)).alias(f"__n{i}"))
-    wide = rows.agg(*aggs)
-    stack = ", ".join(f"{i}, '{n}', `__n{i}`" for i, n in enumerate(names))
-    return (
-        wide.selectExpr("__total", f"stack({len(names)}, {stack}) AS (ord, column, nulls)")
-        .select(
-            "ord",
-            "column",
-            F.col("nulls").cast("bigint").alias("nulls"),
-            F.coalesce(F.col("__total"), F.lit(0)).cast("bigint").alias("total"),
-            F.try_divide(F.col("nulls").cast("double"), F.col("__total").cast("double")).alias("nullFraction"),
-        )
+            kind, v = 0, F.col("i.s").getField(name)
+        counted = (F.col("i.kind") == kind) & v.isNull()
+        aggs.append(F.coalesce(F.sum(F.when(counted, w)), F.lit(0)).alias(f"__n{k}"))
+    wide = exploded.agg(*aggs)
+    stack = ", ".join(f"{k}, '{n}', `__n{k}`" for k, (n, _, _) in enumerate(layout))
+    long = wide.selectExpr("__total", f"stack({len(layout)}, {stack}) AS (ord, column, nulls)")
+    return long.select(
+        "ord",
+        "column",
+        F.col("nulls").cast("bigint").alias("nulls"),
+        F.col("__total").cast("bigint").alias("total"),
+        F.try_divide(F.col("nulls").cast("double"), F.col("__total").cast("double")).alias("nullFraction"),
     )
 
 
