@@ -8,37 +8,56 @@ train, later seasons are predicted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlake.operators.standings import rolling_team_stats
 
 TRAIN_LAST_SEASON = 2019
-FORM_WINDOWS = (5, 20)
+FORM_WINDOWS = (5, 20, None)
 OUTCOME_LABELS = ["win", "draw", "loss"]
 
 
+def _form(team_rows: DataFrame, matches: int | None) -> DataFrame:
+    """Per team row: mean points and goal difference over the team's earlier matches.
+
+    ``matches`` bounds the window to the last n matches; None takes all earlier ones.
+    """
+    rows = team_rows.where(F.col("teamID").isNotNull())
+    order = [F.col("matchDateTimeUTC").asc(), F.col("matchID").asc(), F.col("isHome").asc()]
+    start = Window.unboundedPreceding if matches is None else -matches
+    w = Window.partitionBy("teamID").orderBy(*order).rowsBetween(start, -1)
+    return rows.select(
+        "matchID",
+        "teamID",
+        "isHome",
+        F.avg("points").over(w).alias("pts"),
+        F.avg("goalDifference").over(w).alias("gd"),
+        F.avg("goalsFor").over(w).alias("gf"),
+    )
+
+
 def form_features(team_rows: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Home rows with both sides' rolling form over several windows, and the feature names."""
-    home = team_rows.where(F.col("isHome") & F.col("teamID").isNotNull() & F.col("opponentID").isNotNull())
+    """Home rows with the home-minus-away difference of both sides' form, and the feature names."""
+    home = team_rows.where(F.col("isHome"))
     base = home.select("matchID", "teamID", "opponentID", "leagueSeason", "matchOutcome", "totalGoals")
     names: list[str] = []
     for n in FORM_WINDOWS:
-        form = rolling_team_stats(team_rows, n)
-        for side, team_col, is_home in (("h", "teamID", True), ("a", "opponentID", False)):
-            cols = {
-                "prevMatches": f"{side}{n}_n",
-                "avgGoalsFor": f"{side}{n}_gf",
-                "avgGoalsAgainst": f"{side}{n}_ga",
-                "avgPoints": f"{side}{n}_pts",
-            }
-            part = form.where(F.col("isHome") == is_home).select(
-                "matchID",
-                F.col("teamID").alias(team_col),
-                *[F.col(k).cast("double").alias(v) for k, v in cols.items()],
-            )
-            base = base.join(part, ["matchID", team_col], "left")
-            names.extend(cols.values())
+        form = _form(team_rows, n)
+        tag = "all" if n is None else str(n)
+        h = form.where(F.col("isHome")).select(
+            "matchID", F.col("teamID"), *[F.col(c).alias(f"h_{c}") for c in ("pts", "gd", "gf")]
+        )
+        a = form.where(~F.col("isHome")).select(
+            "matchID", F.col("teamID").alias("opponentID"), *[F.col(c).alias(f"a_{c}") for c in ("pts", "gd", "gf")]
+        )
+        base = base.join(h, ["matchID", "teamID"], "left").join(a, ["matchID", "opponentID"], "left")
+        base = base.select(
+            *[c for c in base.columns if not c.startswith(("h_", "a_"))],
+            (F.col("h_pts") - F.col("a_pts")).alias(f"dpts{tag}"),
+            (F.col("h_gd") - F.col("a_gd")).alias(f"dgd{tag}"),
+            (F.col("h_gf") + F.col("a_gf")).alias(f"sgf{tag}"),
+        )
+        names.extend([f"dpts{tag}", f"dgd{tag}", f"sgf{tag}"])
     return base, names
 
 
@@ -63,7 +82,7 @@ def outcome_prediction(team_rows: DataFrame) -> DataFrame:
 
     train, test = _prepared(team_rows)
     label = F.when(F.col("matchOutcome") == "win", 0.0).when(F.col("matchOutcome") == "draw", 1.0).otherwise(2.0)
-    model = LogisticRegression(family="multinomial", regParam=0.01, maxIter=100, labelCol="label").fit(
+    model = LogisticRegression(family="multinomial", regParam=0.2, maxIter=100, labelCol="label").fit(
         train.withColumn("label", label)
     )
     p = vector_to_array(F.col("probability"))

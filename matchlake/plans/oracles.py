@@ -1,10 +1,238 @@
 """Reference SQL (DuckDB dialect) stating what some queries return, used by the tests.
 
-Each constant is the whole result of one query over the input tables registered
-as views under their own names.  The shared prefix defines the surviving
-version of every match and its final score exactly as the Spark operators do.
+Each entry is the whole result of one query over the input tables registered
+as views under their own names.  ``SURVIVORS_SQL`` defines, independently of
+the Spark code, the surviving version of every match and its final score; the
+query SQL builds on it.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+# ISO date-time with optional fraction (up to 6 digits) and optional zone.
+_ISO = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?$"
+
+
+def _parse(expr: str) -> str:
+    """DuckDB expression parsing ISO text like the library does (UTC wall time)."""
+    t = f"trim({expr}, ' ')"
+    zone = f"regexp_extract({t}, '{_ISO}', 3)"
+    offset = (
+        f"(CASE WHEN length({zone}) = 6 THEN (CASE WHEN {zone}[1] = '-' THEN -1 ELSE 1 END) * "
+        f"(CAST({zone}[2:3] AS INTEGER) * 60 + CAST({zone}[5:6] AS INTEGER)) ELSE 0 END)"
+    )
+    return (
+        f"(CASE WHEN regexp_full_match({t}, '{_ISO}') THEN "
+        f"try_cast(regexp_extract({t}, '{_ISO}', 1) AS TIMESTAMP) - to_minutes({offset}) END)"
+    )
+
+
+def _clean(expr: str) -> str:
+    return f"nullif(trim({expr}, ' '), '')"
+
+
+SURVIVORS_SQL = f"""
+WITH versions AS (
+  SELECT f.*, {_parse('f.matchDateTimeUTC')} AS kickoff, {_parse('f.lastUpdateDateTime')} AS lastUpdate,
+         coalesce(len(f.goals), 0) AS ng, coalesce(len(f.matchResults), 0) AS nr, to_json(f) AS j
+  FROM match_feed f WHERE f.matchID IS NOT NULL
+), survivors AS (
+  SELECT * FROM versions WHERE kickoff IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY matchID ORDER BY lastUpdate DESC NULLS LAST, ng DESC, nr DESC, j DESC) = 1
+), finals AS (
+  SELECT s.*,
+    list_sort(list_transform(list_filter(s.matchResults, lambda r: r.resultTypeID = 2),
+                             lambda r: {{'o': r.resultOrderID, 'p1': r.pointsTeam1, 'p2': r.pointsTeam2}}), 'ASC', 'NULLS LAST')[1] AS fin
+  FROM survivors s
+), scored AS (
+  SELECT *,
+    CASE WHEN fin IS NOT NULL THEN fin.p1 WHEN ng > 0 THEN coalesce(list_max(list_transform(goals, lambda g: g.scoreTeam1)), 0) END AS finalTeam1,
+    CASE WHEN fin IS NOT NULL THEN fin.p2 WHEN ng > 0 THEN coalesce(list_max(list_transform(goals, lambda g: g.scoreTeam2)), 0) END AS finalTeam2,
+    CASE WHEN fin IS NOT NULL THEN 'result' WHEN ng > 0 THEN 'goals' END AS source,
+    {_clean('leagueShortcut')} AS league
+  FROM finals
+), counted AS (
+  SELECT * FROM scored WHERE matchIsFinished AND finalTeam1 IS NOT NULL AND finalTeam2 IS NOT NULL
+), sides AS (
+  SELECT matchID, kickoff AS matchDateTimeUTC, team1.teamId AS teamID, {_clean('team1.teamName')} AS teamName,
+         team2.teamId AS opponentID, finalTeam1 AS gf, finalTeam2 AS ga, true AS isHome, league, leagueSeason,
+         "group".groupOrderID AS matchday
+  FROM counted
+  UNION ALL
+  SELECT matchID, kickoff, team2.teamId, {_clean('team2.teamName')}, team1.teamId, finalTeam2, finalTeam1, false,
+         league, leagueSeason, "group".groupOrderID
+  FROM counted
+), team_rows AS (
+  SELECT *, CASE WHEN gf > ga THEN 'win' WHEN gf < ga THEN 'loss' ELSE 'draw' END AS outcome,
+         CASE WHEN gf > ga THEN 3 WHEN gf < ga THEN 0 ELSE 1 END AS pts
+  FROM sides
+)
+"""
+
+FINAL_SCORE_SQL = SURVIVORS_SQL + """
+SELECT matchID, finalTeam1, finalTeam2, source, matchIsFinished AS isFinished FROM scored
+"""
+
+MATCH_TEAM_STATS_CORRECTED_SQL = SURVIVORS_SQL + """
+SELECT matchID, matchDateTimeUTC, teamID, teamName, opponentID, gf AS goalsFor, ga AS goalsAgainst, isHome,
+       gf - ga AS goalDifference, outcome AS matchOutcome,
+       CAST(year(matchDateTimeUTC) AS INTEGER) AS matchYear, CAST(month(matchDateTimeUTC) AS INTEGER) AS matchMonth,
+       coalesce(dayofweek(matchDateTimeUTC) IN (0, 6), false) AS isWeekend,
+       CASE WHEN gf + ga >= 5 THEN 'high' WHEN gf + ga <= 1 THEN 'low' ELSE 'normal' END AS scoringCategory,
+       CASE WHEN teamID = opponentID THEN 'derby' WHEN isHome THEN 'home' ELSE 'away' END AS matchType,
+       gf + ga AS totalGoals, coalesce(gf = 0 AND ga = 0, false) AS goallessDraw,
+       CASE WHEN gf + ga >= 5 AND NOT isHome THEN 'high_away' WHEN gf + ga >= 5 THEN 'high' ELSE 'normal' END AS matchIntensity,
+       coalesce(abs(gf - ga) >= 3, false) AS isBlowout, CAST(pts AS INTEGER) AS points
+FROM team_rows
+"""
+
+LEAGUE_SEASON_SUMMARY_SQL = SURVIVORS_SQL + """
+SELECT league AS leagueShortcut, leagueSeason, teamID, count(*) AS matchesPlayed,
+       count(*) FILTER (WHERE outcome = 'win') AS wins, count(*) FILTER (WHERE outcome = 'draw') AS draws,
+       count(*) FILTER (WHERE outcome = 'loss') AS losses, CAST(sum(pts) AS BIGINT) AS totalPoints,
+       CAST(sum(gf) AS BIGINT) AS goalsFor, CAST(sum(ga) AS BIGINT) AS goalsAgainst
+FROM team_rows GROUP BY ALL
+"""
+
+LEAGUE_STANDINGS_SQL = SURVIVORS_SQL + """
+, summary AS (
+  SELECT league AS leagueShortcut, leagueSeason, teamID, count(*) AS played,
+         count(*) FILTER (WHERE outcome = 'win') AS wins, count(*) FILTER (WHERE outcome = 'draw') AS draws,
+         count(*) FILTER (WHERE outcome = 'loss') AS losses, CAST(sum(gf) AS BIGINT) AS goalsFor,
+         CAST(sum(ga) AS BIGINT) AS goalsAgainst, CAST(sum(pts) AS BIGINT) AS points
+  FROM team_rows WHERE league IS NOT NULL AND leagueSeason IS NOT NULL AND teamID IS NOT NULL GROUP BY ALL
+)
+SELECT leagueShortcut, leagueSeason, teamID,
+       CAST(row_number() OVER (PARTITION BY leagueShortcut, leagueSeason
+            ORDER BY points DESC, goalsFor - goalsAgainst DESC, goalsFor DESC, teamID) AS INTEGER) AS position,
+       played, wins, draws, losses, goalsFor, goalsAgainst, goalsFor - goalsAgainst AS goalDifference, points
+FROM summary
+"""
+
+HEAD_TO_HEAD_SUMMARY_SQL = SURVIVORS_SQL + """
+SELECT teamID, opponentID, count(*) AS matches, count(*) FILTER (WHERE outcome = 'win') AS wins,
+       count(*) FILTER (WHERE outcome = 'draw') AS draws, count(*) FILTER (WHERE outcome = 'loss') AS losses,
+       CAST(sum(gf) AS BIGINT) AS goalsFor, CAST(sum(ga) AS BIGINT) AS goalsAgainst
+FROM team_rows WHERE teamID IS NOT NULL AND opponentID IS NOT NULL GROUP BY ALL
+"""
+
+HOME_ADVANTAGE_BY_SEASON_SQL = SURVIVORS_SQL + """
+SELECT league AS leagueShortcut, leagueSeason, count(*) AS matches,
+       count(*) FILTER (WHERE finalTeam1 > finalTeam2) AS homeWins,
+       count(*) FILTER (WHERE finalTeam1 = finalTeam2) AS draws,
+       count(*) FILTER (WHERE finalTeam1 < finalTeam2) AS awayWins,
+       count(*) FILTER (WHERE finalTeam1 > finalTeam2) / count(*) AS homeWinRate,
+       avg(finalTeam1) AS avgHomeGoals, avg(finalTeam2) AS avgAwayGoals
+FROM counted GROUP BY ALL
+"""
+
+ATTENDANCE_BY_TEAM_SQL = SURVIVORS_SQL + """
+SELECT team1.teamId AS teamID, leagueSeason, count(*) AS homeMatches,
+       count(try_cast(numberOfViewers AS INTEGER)) AS reported,
+       avg(try_cast(numberOfViewers AS INTEGER)) AS avgAttendance,
+       max(try_cast(numberOfViewers AS INTEGER)) AS maxAttendance
+FROM scored WHERE team1.teamId IS NOT NULL AND leagueSeason IS NOT NULL GROUP BY ALL
+"""
+
+SEASON_COMPLETION_SQL = SURVIVORS_SQL + """
+SELECT league AS leagueShortcut, leagueSeason, count(*) AS matches,
+       count(*) FILTER (WHERE matchIsFinished) AS finished,
+       count(*) FILTER (WHERE finalTeam1 IS NOT NULL AND finalTeam2 IS NOT NULL) AS withFinalScore,
+       max(lastUpdate) AS lastUpdate, count(*) FILTER (WHERE matchIsFinished) / count(*) AS finishedShare
+FROM scored GROUP BY ALL
+"""
+
+DATA_QUALITY_SCORECARD_SQL = f"""
+SELECT {_clean('leagueShortcut')} AS leagueShortcut, count(*) AS rows, count(DISTINCT to_json(f)) AS distinctRows,
+       count(*) FILTER (WHERE matchID IS NULL) AS nullMatchId,
+       count(*) FILTER (WHERE {_parse('matchDateTimeUTC')} IS NULL) AS badKickoff,
+       count(*) FILTER (WHERE team1.teamId = team2.teamId) AS sameTeam,
+       count(*) FILTER (WHERE goals IS NULL) AS noGoalsArray,
+       count(*) FILTER (WHERE NOT coalesce(list_bool_or(list_transform(matchResults, lambda r: r.resultTypeID = 2)), false))
+         AS noFinalResult,
+       count(*) FILTER (WHERE numberOfViewers NOT BETWEEN -2147483648 AND 2147483647) AS badViewers
+FROM match_feed f GROUP BY ALL
+"""
+
+CATALOG_RECONCILIATION_SQL = """
+WITH seen AS (
+  SELECT leagueId, count(DISTINCT matchID) AS matches, count(DISTINCT t) AS teams
+  FROM (SELECT leagueId, matchID, team1.teamId AS t FROM match_feed UNION ALL
+        SELECT leagueId, matchID, team2.teamId FROM match_feed)
+  WHERE leagueId IS NOT NULL GROUP BY 1
+)
+SELECT coalesce(c.leagueId, s.leagueId) AS leagueId, c.leagueId IS NOT NULL AS catalogued,
+       coalesce(s.matches, 0) AS matches, coalesce(s.teams, 0) AS teams, c.teamCount,
+       coalesce(c.teamCount IS NOT NULL AND c.teamCount <> coalesce(s.teams, 0), false) AS teamCountMismatch
+FROM league_seasons c FULL OUTER JOIN seen s ON c.leagueId = s.leagueId
+"""
+
+LATE_EVENT_REPORT_SQL = """
+WITH first AS (
+  SELECT eventId, arg_min(eventTime, receivedAt) AS eventTime, min(receivedAt) AS receivedAt
+  FROM live_events GROUP BY 1
+)
+SELECT CAST(eventTime AS DATE) AS eventDate, count(*) AS events,
+       count(*) FILTER (WHERE receivedAt - eventTime > INTERVAL 10 MINUTE) AS lateEvents,
+       CAST(floor(max(epoch_us(receivedAt) - epoch_us(eventTime)) / 1000000) AS BIGINT) AS maxDelaySeconds
+FROM first GROUP BY 1
+"""
+
+STREAM_LIVE_SCORES_SQL = """
+SELECT matchID, teamId,
+       CAST(count(DISTINCT eventId) FILTER (WHERE eventType = 'goal')
+            - count(DISTINCT eventId) FILTER (WHERE eventType = 'goal_cancelled') AS BIGINT) AS goals,
+       max(eventTime) AS lastEventTime
+FROM live_events WHERE eventType IN ('goal', 'goal_cancelled') AND teamId IS NOT NULL GROUP BY 1, 2
+"""
+
+LIVE_MATCH_STATUS_SQL = """
+SELECT matchID,
+       CASE WHEN bool_or(eventType = 'fulltime') THEN 'finished'
+            WHEN bool_or(eventType = 'halftime') AND bool_or(eventType IN ('goal', 'goal_cancelled') AND matchMinute > 45)
+              THEN 'second_half'
+            WHEN bool_or(eventType = 'halftime') THEN 'half_time'
+            WHEN bool_or(eventType = 'kickoff') THEN 'first_half' ELSE 'not_started' END AS status,
+       max(eventTime) AS lastEventTime, count(DISTINCT eventId) AS events
+FROM live_events GROUP BY 1
+"""
+
+EVENT_ARRIVAL_WINDOWS_SQL = """
+SELECT time_bucket(INTERVAL 5 MINUTE, receivedAt, TIMESTAMP '1970-01-01') AS windowStart,
+       time_bucket(INTERVAL 5 MINUTE, receivedAt, TIMESTAMP '1970-01-01') + INTERVAL 5 MINUTE AS windowEnd,
+       eventType, count(*) AS deliveries, count(DISTINCT eventId) AS events
+FROM live_events GROUP BY ALL
+"""
+
+FETCH_RELIABILITY_SQL = """
+WITH c AS (
+  SELECT *, CASE WHEN httpStatus <> 200 THEN 'http_error'
+                 WHEN body IS NULL OR NOT json_valid(body) OR json_type(body) <> 'ARRAY' THEN 'unparsable'
+                 WHEN json_array_length(body) = 0 THEN 'empty' END AS problem
+  FROM api_responses
+)
+SELECT leagueShortcut, count(*) AS requests, count(*) FILTER (WHERE httpStatus = 200) AS ok,
+       count(*) FILTER (WHERE httpStatus <> 200) AS httpErrors,
+       count(*) FILTER (WHERE problem = 'empty') AS emptyBodies,
+       count(*) FILTER (WHERE problem = 'unparsable') AS unparsable,
+       count(DISTINCT leagueSeason) FILTER (WHERE problem IS NULL) AS seasonsUsable,
+       count(DISTINCT leagueSeason) AS seasonsRequested
+FROM c GROUP BY 1
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "final_score": FINAL_SCORE_SQL,
+    "match_team_stats_corrected": MATCH_TEAM_STATS_CORRECTED_SQL,
+    "league_season_summary": LEAGUE_SEASON_SUMMARY_SQL,
+    "league_standings": LEAGUE_STANDINGS_SQL,
+    "head_to_head_summary": HEAD_TO_HEAD_SUMMARY_SQL,
+    "home_advantage_by_season": HOME_ADVANTAGE_BY_SEASON_SQL,
+    "attendance_by_team": ATTENDANCE_BY_TEAM_SQL,
+    "season_completion": SEASON_COMPLETION_SQL,
+    "data_quality_scorecard": DATA_QUALITY_SCORECARD_SQL,
+    "catalog_reconciliation": CATALOG_RECONCILIATION_SQL,
+    "late_event_report": LATE_EVENT_REPORT_SQL,
+    "stream_live_scores": STREAM_LIVE_SCORES_SQL,
+    "live_match_status": LIVE_MATCH_STATUS_SQL,
+    "event_arrival_windows": EVENT_ARRIVAL_WINDOWS_SQL,
+    "fetch_reliability": FETCH_RELIABILITY_SQL,
+}

@@ -9,7 +9,7 @@ boundaries, arrival order or restarts, and no event is dropped for lateness.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.schema import LIVE_EVENT_SCHEMA
@@ -45,31 +45,50 @@ def first_arrivals(events: DataFrame) -> DataFrame:
 
 
 def live_scores(events: DataFrame) -> DataFrame:
-    """Goals per match and team: distinct goals minus distinct cancellations."""
-    scoring = events.dropDuplicates(["eventId"]).where(
-        F.col("eventType").isin(GOAL, GOAL_CANCELLED) & F.col("teamId").isNotNull()
-    )
+    """Goals per match and team: distinct goal event ids minus distinct cancellation ids.
+
+    Deduplicating on (event id, match, team, type) keeps the count exact and
+    independent of which copy of a repeated delivery arrives first, even when
+    copies of one id disagree.
+    """
+    scoring = events.where(F.col("eventType").isin(GOAL, GOAL_CANCELLED) & F.col("teamId").isNotNull())
+    distinct = scoring.dropDuplicates(["eventId", "matchID", "teamId", "eventType"])
     delta = F.when(F.col("eventType") == GOAL, F.lit(1)).otherwise(F.lit(-1))
-    return scoring.groupBy("matchID", "teamId").agg(
+    return distinct.groupBy("matchID", "teamId").agg(
         F.sum(delta).cast("bigint").alias("goals"), F.max("eventTime").alias("lastEventTime")
     )
 
 
-def _flag(cond: Column) -> Column:
-    return F.max(F.when(cond, F.lit(1)).otherwise(F.lit(0)))
-
-
 def match_phases(events: DataFrame) -> DataFrame:
-    """Per match: the phase implied by its distinct events, last event time, event count."""
-    distinct = events.dropDuplicates(["eventId"])
+    """Per match: the phase implied by its events, last event time and distinct event count.
+
+    Two branches of one stream feed one aggregate: every row sets the phase
+    flags and the last event time (a ``max`` ignores repeats), while rows
+    deduplicated on (event id, match) count the events.
+    """
     t = F.col("eventType")
-    agg = distinct.groupBy("matchID").agg(
-        _flag(t == "fulltime").alias("__full"),
-        _flag(t == "halftime").alias("__half"),
-        _flag(t == "kickoff").alias("__kick"),
-        _flag(t.isin(GOAL, GOAL_CANCELLED) & (F.col("matchMinute") > 45)).alias("__second"),
+    flags = events.select(
+        "matchID",
+        F.lit(0).alias("n"),
+        (t == "fulltime").cast("int").alias("full"),
+        (t == "halftime").cast("int").alias("half"),
+        (t == "kickoff").cast("int").alias("kick"),
+        (t.isin(GOAL, GOAL_CANCELLED) & (F.col("matchMinute") > 45)).cast("int").alias("second"),
+        "eventTime",
+    )
+    counts = events.dropDuplicates(["eventId", "matchID"]).select(
+        "matchID",
+        F.lit(1).alias("n"),
+        *[F.lit(0).alias(c) for c in ("full", "half", "kick", "second")],
+        F.lit(None).cast("timestamp_ntz").alias("eventTime"),
+    )
+    agg = flags.unionByName(counts).groupBy("matchID").agg(
+        F.max("full").alias("__full"),
+        F.max("half").alias("__half"),
+        F.max("kick").alias("__kick"),
+        F.max("second").alias("__second"),
         F.max("eventTime").alias("lastEventTime"),
-        F.count(F.lit(1)).alias("events"),
+        F.sum("n").cast("bigint").alias("events"),
     )
     status = (
         F.when(F.col("__full") == 1, "finished")
