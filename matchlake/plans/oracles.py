@@ -219,7 +219,80 @@ SELECT leagueShortcut, count(*) AS requests, count(*) FILTER (WHERE httpStatus =
 FROM c GROUP BY 1
 """
 
+# Silver keeps the first goal and first result of each match's best record among records with
+# goals and results; the two team group names are the columns these tables leave sparse.
+SILVER_MATCHES_SQL = f"""
+WITH v AS (
+  SELECT f.*, {_parse('f.lastUpdateDateTime')} AS u, len(goals) AS ng, len(matchResults) AS nr, to_json(f) AS j
+  FROM match_feed f WHERE len(goals) > 0 AND len(matchResults) > 0
+), w AS (
+  SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY matchID ORDER BY u DESC NULLS LAST, ng DESC, nr DESC, j DESC) = 1
+)
+SELECT
+       {_parse('lastUpdateDateTime')} AS lastUpdateDateTime,
+       leagueId AS leagueId,
+       {_clean('leagueName')} AS leagueName,
+       leagueSeason AS leagueSeason,
+       {_clean('leagueShortcut')} AS leagueShortcut,
+       {_parse('matchDateTime')} AS matchDateTime,
+       {_parse('matchDateTimeUTC')} AS matchDateTimeUTC,
+       matchID AS matchID,
+       matchIsFinished AS matchIsFinished,
+       try_cast(numberOfViewers AS INTEGER) AS numberOfViewers,
+       {_clean('"team1".shortName')} AS team1_shortName,
+       {_clean('"team1".teamIconUrl')} AS team1_teamIconUrl,
+       "team1".teamId AS team1_teamId,
+       {_clean('"team1".teamName')} AS team1_teamName,
+       {_clean('"team2".shortName')} AS team2_shortName,
+       {_clean('"team2".teamIconUrl')} AS team2_teamIconUrl,
+       "team2".teamId AS team2_teamId,
+       {_clean('"team2".teamName')} AS team2_teamName,
+       {_clean('"location".locationCity')} AS location_locationCity,
+       "location".locationID AS location_locationID,
+       {_clean('"location".locationStadium')} AS location_locationStadium,
+       "group".groupID AS group_groupID,
+       {_clean('"group".groupName')} AS group_groupName,
+       "group".groupOrderID AS group_groupOrderID,
+       goals[1].comment AS goal_comment,
+       goals[1].goalGetterID AS goal_goalGetterID,
+       goals[1].goalGetterName AS goal_goalGetterName,
+       goals[1].goalID AS goal_goalID,
+       goals[1].isOvertime AS goal_isOvertime,
+       goals[1].isOwnGoal AS goal_isOwnGoal,
+       goals[1].isPenalty AS goal_isPenalty,
+       goals[1].matchMinute AS goal_matchMinute,
+       goals[1].scoreTeam1 AS goal_scoreTeam1,
+       goals[1].scoreTeam2 AS goal_scoreTeam2,
+       matchResults[1].pointsTeam1 AS result_pointsTeam1,
+       matchResults[1].pointsTeam2 AS result_pointsTeam2,
+       matchResults[1].resultDescription AS result_resultDescription,
+       matchResults[1].resultID AS result_resultID,
+       matchResults[1].resultName AS result_resultName,
+       matchResults[1].resultOrderID AS result_resultOrderID,
+       matchResults[1].resultTypeID AS result_resultTypeID
+FROM w WHERE matchID IS NOT NULL AND {_parse('matchDateTimeUTC')} IS NOT NULL
+"""
+
+TEAM_SEASON_SUMMARY_SQL = f"""
+WITH silver AS ({SILVER_MATCHES_SQL}
+), sides AS (
+  SELECT team1_teamId AS teamID, matchDateTimeUTC AS ts, goal_scoreTeam1 AS gf, goal_scoreTeam2 AS ga FROM silver
+  UNION ALL
+  SELECT team2_teamId, matchDateTimeUTC, goal_scoreTeam2, goal_scoreTeam1 FROM silver
+), rows AS (
+  SELECT teamID, CAST(year(ts) AS INTEGER) AS matchYear,
+         CASE WHEN gf > ga THEN 'win' WHEN gf < ga THEN 'loss' ELSE 'draw' END AS outcome
+  FROM sides
+)
+SELECT teamID, matchYear, count(*) AS matchesPlayed, count(*) FILTER (WHERE outcome = 'win') AS wins,
+       count(*) FILTER (WHERE outcome = 'draw') AS draws, count(*) FILTER (WHERE outcome = 'loss') AS losses,
+       CAST(sum(CASE outcome WHEN 'win' THEN 3 WHEN 'draw' THEN 1 ELSE 0 END) AS BIGINT) AS totalPoints
+FROM rows GROUP BY ALL
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "silver_matches": SILVER_MATCHES_SQL,
+    "team_season_summary": TEAM_SEASON_SUMMARY_SQL,
     "final_score": FINAL_SCORE_SQL,
     "match_team_stats_corrected": MATCH_TEAM_STATS_CORRECTED_SQL,
     "league_season_summary": LEAGUE_SEASON_SUMMARY_SQL,
