@@ -290,7 +290,40 @@ SELECT teamID, matchYear, count(*) AS matchesPlayed, count(*) FILTER (WHERE outc
 FROM rows GROUP BY ALL
 """
 
+TOP_SCORERS_SQL = SURVIVORS_SQL + """
+, scorer_goals AS (
+  SELECT league AS leagueShortcut, leagueSeason, unnest(goals) AS g FROM counted
+  WHERE league IS NOT NULL AND leagueSeason IS NOT NULL
+), per_player AS (
+  SELECT leagueShortcut, leagueSeason, g.goalGetterID AS goalGetterID, count(*) AS goals,
+         count(*) FILTER (WHERE g.isPenalty) AS penalties
+  FROM scorer_goals WHERE g.goalGetterID IS NOT NULL AND NOT coalesce(g.isOwnGoal, false) GROUP BY ALL
+)
+SELECT *, CAST(rank() OVER (PARTITION BY leagueShortcut, leagueSeason ORDER BY goals DESC) AS INTEGER) AS rank
+FROM per_player QUALIFY rank <= 10
+"""
+
+HAT_TRICKS_SQL = SURVIVORS_SQL + """
+, match_goals AS (SELECT matchID, unnest(goals) AS g FROM counted)
+SELECT matchID, g.goalGetterID AS goalGetterID, count(*) AS goals, min(g.matchMinute) AS firstMinute,
+       max(g.matchMinute) AS lastMinute
+FROM match_goals WHERE g.goalGetterID IS NOT NULL AND NOT coalesce(g.isOwnGoal, false)
+GROUP BY ALL HAVING count(*) >= 3
+"""
+
+GOAL_TYPE_SUMMARY_SQL = SURVIVORS_SQL + """
+SELECT league AS leagueShortcut, leagueSeason, count(*) AS matches, CAST(sum(ng) AS BIGINT) AS goals,
+       CAST(sum(len(list_filter(coalesce(goals, []), lambda g: coalesce(g.isPenalty, false)))) AS BIGINT) AS penalties,
+       CAST(sum(len(list_filter(coalesce(goals, []), lambda g: coalesce(g.isOwnGoal, false)))) AS BIGINT) AS ownGoals,
+       CAST(sum(len(list_filter(coalesce(goals, []), lambda g: coalesce(g.isOvertime, false)))) AS BIGINT) AS overtimeGoals,
+       sum(ng) / count(*) AS goalsPerMatch
+FROM counted GROUP BY ALL
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "top_scorers": TOP_SCORERS_SQL,
+    "hat_tricks": HAT_TRICKS_SQL,
+    "goal_type_summary": GOAL_TYPE_SUMMARY_SQL,
     "silver_matches": SILVER_MATCHES_SQL,
     "team_season_summary": TEAM_SEASON_SUMMARY_SQL,
     "final_score": FINAL_SCORE_SQL,

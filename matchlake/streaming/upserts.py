@@ -111,4 +111,12 @@ def merge_versions(spark: SparkSession, path: str, deliveries: DataFrame) -> Dat
     merged.write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging).select(*[c for c in current.columns if c != "bucket"], "bucket")
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+    _remove_own_folder(spark, staging)
     return as_table(spark.read.parquet(path).drop("bucket"))
+
+
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this merge created, through Hadoop's file system API."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
