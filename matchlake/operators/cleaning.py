@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,20 +94,23 @@ def drop_sparse_columns(df: DataFrame, threshold: float = 0.8, protect: Iterable
     return df.drop(*names)
 
 
-def dedup_by_key(
-    df: DataFrame, keys: Sequence[str], order: Sequence[Column] | None = None
-) -> DataFrame:
+def dedup_by_key(df: DataFrame, keys: Sequence[str], prefer: Sequence[Column] | None = None) -> DataFrame:
     """Keep one row per key; nulls in a key form one group.
 
-    With ``order`` (descending preference, e.g. ``[F.col("ts").desc_nulls_last()]``)
-    the first row by that order wins; ties are broken by a hash of the row so
-    that the result does not depend on partitioning.  Without it, any row wins.
+    With ``prefer`` (columns where the greater value wins, compared in order),
+    the winner is picked by a grouped ``max`` over a struct of the preferences,
+    a hash of the row as tie-break and the row itself.  The aggregate is
+    combined map-side, so a key holding a large share of the rows never lands
+    whole in one task, and the result does not depend on partitioning.
+    Without ``prefer``, any row of the key wins.
     """
-    if not order:
+    if not prefer:
         return df.dropDuplicates(list(keys))
-    tie = F.xxhash64(*[F.col(quoted(c)) for c in df.columns]).desc()
-    w = Window.partitionBy(*[F.col(quoted(k)) for k in keys]).orderBy(*order, tie)
-    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
+    row = F.struct(*[F.col(quoted(c)) for c in df.columns])
+    tie = F.xxhash64(*[F.col(quoted(c)) for c in df.columns])
+    ranked = F.struct(*[p.alias(f"p{i}") for i, p in enumerate(prefer)], tie.alias("tie"), row.alias("row"))
+    best = df.groupBy(*[F.col(quoted(k)) for k in keys]).agg(F.max(ranked).alias("__best"))
+    return best.select(*[F.col("__best.row").getField(c).alias(c) for c in df.columns])
 
 
 def observe_count(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:

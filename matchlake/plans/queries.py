@@ -229,7 +229,7 @@ def filter_required_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_by_key_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """One feed row per match id, the newest version first (null ids form one group)."""
     feed = _feed(spark, data_dir).withColumn("__u", parse_iso_timestamp(F.col("lastUpdateDateTime")))
-    return cleaning.dedup_by_key(feed, ["matchID"], [F.col("__u").desc_nulls_last()]).drop("__u")
+    return cleaning.dedup_by_key(feed, ["matchID"], [F.col("__u")]).drop("__u")
 
 
 def home_perspective_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,3 +56,17 @@ def test_null_profile_and_sparse_drop(spark):
     assert kept.columns == ["a.b"]
     empty = spark.createDataFrame([], SCHEMA)
     assert drop_sparse_columns(empty).columns == empty.columns
+
+
+def test_dedup_by_key_prefers_greatest(spark):
+    from pyspark.sql import functions as F
+
+    from matchlake.operators.cleaning import dedup_by_key
+
+    df = spark.createDataFrame(
+        [(1, 5, "a"), (1, 9, "b"), (1, None, "c"), (None, 1, "d"), (None, 2, "e"), (2, 3, "f"), (2, 3, "f")],
+        "k bigint, v bigint, s string",
+    )
+    got = {(r["k"], r["s"]) for r in dedup_by_key(df, ["k"], [F.col("v")]).collect()}
+    assert got == {(1, "b"), (None, "e"), (2, "f")}
+    assert dedup_by_key(df.repartition(3), ["k"]).count() == 3
