@@ -1,4 +1,4 @@
-"""Analytical queries: laws of the contracts and brute-force checks on the smallest tables."""
+"""Analytical queries: laws their results obey and brute-force checks on the smallest tables."""
 
 from __future__ import annotations
 
