@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.llm import packing as packing_operators
+from matchlake.llm.long_repeats import remove_long_repeats
 from matchlake.llm.repetition import repetition_report
 from matchlake.llm.shards import stratified_shards
 from matchlake.llm.simhash import near_duplicates
@@ -31,6 +32,7 @@ CONTEXT_TOKENS = 1024
 SEQUENCE_TOKENS = 2048
 SHARDS = 40
 NEIGHBOURS = 5
+REPEAT_BYTES = 100
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
@@ -101,3 +103,9 @@ def packed_documents(documents: DataFrame) -> DataFrame:
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into training sequences."""
     return packed_documents(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is left once passages found earlier in the corpus are removed."""
+    cleaned = remove_long_repeats(read_table(spark, data_dir, "documents"), REPEAT_BYTES)
+    return cleaned.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from matchlake.llm.arrow_text import map_batches, raw_texts, slices
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
+UNDO = np.uint64(pow(int(BASE), -1, 2**64))
 LETTERS = np.random.default_rng(7).integers(1, 2**64, 256, dtype=np.uint64)
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -34,21 +35,21 @@ class RepetitionRules:
     min_words: int = 50
     repeated_words: float = 0.5
     window: int = 3
-    line_chars: float = 0.4
-    ngram_chars: dict[int, float] = field(default_factory=lambda: {5: 0.45, 7: 0.42, 10: 0.4})
+    line_chars: float = 0.3
+    ngram_chars: dict[int, float] = field(default_factory=lambda: {5: 0.35, 7: 0.33, 10: 0.3})
 
 
 class StretchHashes:
-    """Hashes of stretches of one array of 64-bit values; equal stretches hash alike."""
+    """Hashes of stretches of one array of 64-bit values; equal stretches of any arrays hash alike."""
 
     def __init__(self, values: np.ndarray):
         n = len(values)
-        self.powers = np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(n, BASE)]))
-        self.sums = np.concatenate([[np.uint64(0)], np.cumsum(values * self.powers[:n])])
+        powers = np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(n, BASE)]))
+        self.sums = np.concatenate([[np.uint64(0)], np.cumsum(values * powers[:n])])
+        self.undo = np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(n, UNDO)]))
 
-    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        found = (self.sums[ends] - self.sums[starts]) * self.powers[len(self.powers) - 1 - starts]
-        return mixed(found)
+    def of(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+        return mixed((self.sums[ends] - self.sums[starts]) * self.undo[starts])
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
