@@ -83,43 +83,45 @@ def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", SLICE):
-                text, start, size, anchor, _ = segments(raw_texts(part, "text"), length)
-                arrays = [part.column("doc").take(pa.array(text)), part.column("copy").take(pa.array(text)), pa.array(start), pa.array(anchor)]
-                yield pa.RecordBatch.from_arrays(arrays, names=["doc", "copy", "start", "anchor"])
+                text, *found = segments(raw_texts(part, "text"), length)
+                arrays = [*(part.column(c).take(pa.array(text)) for c in ("doc", "copy")), *map(pa.array, found)]
+                yield pa.RecordBatch.from_arrays(arrays, names=["doc", "copy", "start", "size", "anchor", "whole"])
 
     docs = docs.drop("row")
-    found = map_batches(docs, anchors, "doc bigint, copy int, start bigint, anchor bigint")
+    found = map_batches(docs, anchors, "doc bigint, copy int, start bigint, size bigint, anchor bigint, whole bigint")
     common = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    wanted = found.join(common, "anchor").groupBy("doc", "copy").agg(F.sort_array(F.collect_set("start")).alias("starts"))
+    repeated = store(found.join(common, "anchor"), "repeated-segments")
+
+    # The first of equal segments stands for all of them; each later one is repeated as a whole.
+    place = F.struct("doc", "copy", "start")
+    firsts = repeated.groupBy("anchor", "whole").agg(F.min(place).alias("place"), F.first("size").alias("size"), F.count("*").alias("n"))
+    firsts = store(firsts, "first-segments")
+    later = repeated.join(firsts.where("n > 1").select("anchor", "whole", "place"), ["anchor", "whole"]).where(place != F.col("place"))
+    later = later.select("doc", "copy", F.col("start").alias("first"), (F.col("start") + F.col("size") - 1).alias("last"))
+
+    # Only the texts of different segments that share an anchor have to be compared.
+    varied = firsts.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    asked = F.collect_list(F.struct("place.start", "size", "anchor", "kinds")).alias("asked")
+    wanted = firsts.join(varied, "anchor").groupBy("place.doc", "place.copy").agg(asked)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", SLICE):
-                texts = raw_texts(part, "text")
-                text, start, size, anchor, whole = segments(texts, length)
-                asked = part.column("starts")
+                texts, asked = raw_texts(part, "text"), part.column("asked")
                 row = np.repeat(np.arange(len(texts)), asked.value_lengths().to_numpy())
-                keep = np.isin(text << 40 | start, row << 40 | asked.flatten().to_numpy())
-                text, start, size = text[keep], start[keep], size[keep]
-                pieces = [texts[t][s : s + n + length - 1] for t, s, n in zip(text.tolist(), start.tolist(), size.tolist())]
-                arrays = [part.column(c).take(pa.array(text)) for c in ("doc", "copy")]
-                arrays += [pa.array(start), pa.array(size), pa.array(anchor[keep]), pa.array(whole[keep]), pa.array(pieces, pa.binary())]
-                yield pa.RecordBatch.from_arrays(arrays, names=["doc", "copy", "start", "size", "anchor", "whole", "piece"])
+                start, size, anchor, kinds = asked.flatten().flatten()
+                pieces = [texts[t][s : s + n + length - 1] for t, s, n in zip(row.tolist(), start.to_pylist(), size.to_pylist())]
+                arrays = [*(part.column(c).take(pa.array(row)) for c in ("doc", "copy")), start, anchor, kinds, pa.array(pieces, pa.binary())]
+                yield pa.RecordBatch.from_arrays(arrays, names=["doc", "copy", "start", "anchor", "kinds", "piece"])
 
-    schema = "doc bigint, copy int, start bigint, size bigint, anchor bigint, whole bigint, piece binary"
-    pieces = store(map_batches(docs.join(wanted, ["doc", "copy"]), cut, schema), "segments")
-
-    # The first of equal segments stands for all of them; each later one is repeated as a whole.
-    place = F.struct("doc", "copy", "start")
-    firsts = pieces.groupBy("anchor", "whole").agg(F.min(place).alias("place"))
-    later = pieces.drop("piece").join(firsts, ["anchor", "whole"]).where(place != F.col("place"))
-    later = later.select("doc", "copy", F.col("start").alias("first"), (F.col("start") + F.col("size") - 1).alias("last"))
-    varied = firsts.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    distinct = firsts.select("anchor", "place.*").join(varied, "anchor").join(pieces.drop("anchor", "size", "whole"), ["doc", "copy", "start"])
-    distinct = store(distinct.distinct(), "distinct-segments")
+    schema = "doc bigint, copy int, start bigint, anchor bigint, kinds bigint, piece binary"
+    distinct = store(map_batches(docs.join(wanted, ["doc", "copy"]), cut, schema), "distinct-segments")
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def marked(table: pa.Table) -> pa.RecordBatch:
+            # A row given twice yields its segments twice, side by side.
+            places = np.stack([table.column(c).to_numpy() for c in ("anchor", "doc", "copy", "start")])
+            table = table.filter(pa.array((np.diff(places, prepend=places[:, :1] - 1) != 0).any(axis=0)))
             repeats = RunIndex(table.column("piece").to_pylist(), length).repeats()
             row = np.repeat(np.arange(len(repeats)), [len(r) for r in repeats])
             at = np.concatenate(repeats) if repeats else np.zeros(0, np.int64)

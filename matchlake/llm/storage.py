@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 
 from pyspark.sql import DataFrame
@@ -13,8 +14,11 @@ def store(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new folder below ``spark.checkpoint.dir`` and return the stored table.
 
     This cuts the lineage: work after it survives a lost executor without
-    repeating the work before it, and every reader sees the same rows.
+    repeating the work before it, and every reader sees the same rows.  Spark drops the
+    shuffle files behind it only when the driver collects garbage, so that is asked for here.
     """
     path = f"{ensure_checkpoint_dir(df.sparkSession).rstrip('/')}/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    gc.collect()
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
