@@ -21,6 +21,13 @@ from pyspark.sql import DataFrame
 from matchlake.llm.arrow_text import map_batches, slices, text_array
 from matchlake.llm.bpe import WORD_END_PATTERN, Vocabulary, WordCache, encode_around, pre_tokens
 
+ENDING = 3
+SHORT = (2, 1)
+# The upper trie stays for later batches.
+KEPT_DEPTH = 9
+KEPT_NODES = 400_000
+
+
 class TrieEncoder:
     """Encodes pre-tokens of a word-end vocabulary by walking their trie depth first."""
 
@@ -31,7 +38,13 @@ class TrieEncoder:
         self.merge_rank: dict[tuple[bytes, bytes], int] = {}
         for rank, pair in enumerate(vocabulary.merges):
             self.merge_rank.setdefault(pair, rank)
-        self.longest = max(map(len, self.ids))
+        # How long the tokens that end a given way can be, longest first; shorter tokens are looked up apart.
+        sizes: dict[bytes, set[int]] = {}
+        for token in self.ids:
+            if len(token) >= ENDING:
+                sizes.setdefault(token[-ENDING:], set()).add(len(token))
+        self.sizes = {ending: tuple(sorted(found, reverse=True)) for ending, found in sizes.items()}
+        self.nodes: dict[bytes, bytes] = {}
         self.whole: dict[bytes, bool] = {}
         self.apart: dict[tuple[bytes, bytes], bool] = {}
         self.specials = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
@@ -56,7 +69,7 @@ class TrieEncoder:
         """Whether the merges leave ``left`` and ``right`` as two tokens when they meet."""
         known = self.apart.get((left, right))
         if known is None:
-            if len(self.apart) > 1_000_000:
+            if len(self.apart) > 500_000:
                 self.apart.clear()
             known = self.apart[left, right] = self.merged(left + right) == [left, right]
         return known
@@ -70,11 +83,16 @@ class TrieEncoder:
 
     def last_token(self, word: bytes, end: int, lasts: list[bytes]) -> bytes:
         """The last token of ``word[:end]``; ``lasts`` holds those of all shorter prefixes."""
-        ids = self.ids
-        for start in range(max(0, end - self.longest), end):
+        ids, apart = self.ids, self.apart
+        for size in self.sizes.get(word[max(0, end - ENDING) : end], ()) + SHORT:
+            start = end - size
+            if start < 0:
+                continue
             token = word[start:end]
-            if token in ids and token != b"\n" and (self.stays_apart(lasts[start], token) if start else self.is_whole(token)):
-                return token
+            if token in ids and token != b"\n":
+                fits = apart.get((lasts[start], token)) if start else self.is_whole(token)
+                if self.stays_apart(lasts[start], token) if fits is None else fits:
+                    return token
         raise ValueError(f"the vocabulary lacks the letters of {word[:end]!r}")
 
     def encode_words(self, words: list[bytes]) -> dict[bytes, list[int]]:
@@ -84,6 +102,8 @@ class TrieEncoder:
         shared prefix stay on the stack, and only the new nodes below it are computed.
         """
         out: dict[bytes, list[int]] = {}
+        if len(self.nodes) > KEPT_NODES:
+            self.nodes.clear()
         before, lasts = b"", [b""]
         for word in sorted(words):
             shared, most = 0, min(len(before), len(word), len(lasts) - 1)
@@ -91,7 +111,12 @@ class TrieEncoder:
                 shared += 1
             del lasts[shared + 1 :]
             for end in range(shared + 1, len(word)):
-                lasts.append(self.last_token(word, end, lasts))
+                last = self.nodes.get(word[:end]) if end <= KEPT_DEPTH else None
+                if last is None:
+                    last = self.last_token(word, end, lasts)
+                    if end <= KEPT_DEPTH:
+                        self.nodes[word[:end]] = last
+                lasts.append(last)
             # The last letter carries the word end, so it is a node of its own.
             closed = word + b"\n"
             token = self.last_token(closed, len(closed), [*lasts, b""])
@@ -105,17 +130,19 @@ class TrieEncoder:
 
     def encode_texts(self, texts: list[str]) -> list[list[int]]:
         """Ids of short texts; all their distinct words go through one trie."""
-        stretches: dict[str, list[bytes]] = {}
+        plain = [t for t in texts if "<" not in t]
+        others: list[str] = []
+        for text in texts:
+            if "<" in text:
+                encode_around(text, self.specials, self.special, lambda t: others.append(t) or [])
+        words = {t: [w.encode() for w in pre_tokens(t, self.pattern)] for t in [*plain, *others]}
+        codes = self.encode_words(list({w for found in words.values() for w in found}))
 
-        def split(text: str) -> list[int]:
-            stretches[text] = [w.encode() for w in pre_tokens(text, self.pattern)]
-            return []
+        def ordinary(text: str) -> list[int]:
+            found = words[text]
+            return codes[found[0]] if len(found) == 1 else [i for w in found for i in codes[w]]
 
-        for text in texts:
-            encode_around(text, self.specials, self.special, split)
-        codes = self.encode_words(list({w for words in stretches.values() for w in words}))
-        ordinary = lambda text: [i for w in stretches[text] for i in codes[w]]
-        return [encode_around(t, self.specials, self.special, ordinary) for t in texts]
+        return [ordinary(t) if "<" not in t else encode_around(t, self.specials, self.special, ordinary) for t in texts]
 
 
 @lru_cache(maxsize=2)
