@@ -25,7 +25,8 @@ from matchlake.llm.storage import store
 GRAM = 32
 SLICE = 1 << 21
 INDEX_BYTES = 1 << 20
-CROWDED = 2_000
+# Different segments of one anchor that one index takes: about 200 MB while it is built.
+CROWDED = 20_000
 FEW_ROWS = 100_000
 LAST = (1 << 63) - 1
 

@@ -12,20 +12,36 @@ import numpy as np
 SEPARATORS = 256
 
 
-def suffix_ranks(letters: np.ndarray, longest: int) -> np.ndarray:
-    """The rank of every suffix, by doubling the compared length until no two can be equal."""
-    n, reach = len(letters), 1
-    ranks = letters.astype(np.int64)
-    while True:
+def suffix_ranks(letters: np.ndarray, longest: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rank of every suffix, and whether its first ``length`` letters equal those of the suffix before it in order.
+
+    The compared length doubles until no two suffixes can be equal.
+    """
+    n, base = len(letters), int(letters.max(initial=0)) + 2
+    reach, keys = 1, letters + 1
+    while reach < length // 2 and base ** (2 * reach) < 1 << 62:
         after = np.zeros(n, np.int64)
-        after[:-reach] = ranks[reach:] + 1
-        keys = ranks * (int(after.max(initial=0)) + 1) + after
+        after[:-reach] = keys[reach:]
+        keys, reach = keys * base**reach + after, 2 * reach
+    ranks, part = None, None
+    while True:
+        if ranks is not None:
+            after = np.zeros(n, np.int64)
+            after[:-reach] = ranks[reach:] + 1
+            keys, reach = ranks * (n + 1) + after, 2 * reach
         order = np.argsort(keys)
         ranks = np.empty(n, np.int64)
         ranks[order] = np.cumsum(np.diff(keys[order], prepend=keys[order[0]]) != 0)
-        reach *= 2
+        if reach <= length:
+            # Two stretches of this reach, the second ending where the string does, cover it.
+            part, shift = ranks, length - reach
         if reach > longest or reach >= n or ranks[order[-1]] == n - 1:
-            return ranks
+            break
+    left, right = order[:-1], order[1:]
+    same = np.zeros(n, bool)
+    close = np.flatnonzero((part[left] == part[right]) & (np.maximum(left, right) + length <= n))
+    same[close + 1] = part[left[close] + shift] == part[right[close] + shift]
+    return ranks, same
 
 
 class RunIndex:
@@ -36,7 +52,7 @@ class RunIndex:
         ends = np.cumsum(self.sizes + 1) - 1
         letters = np.frombuffer(b"\0".join([*texts, b""]), np.uint8).astype(np.int64)
         letters[ends] = SEPARATORS + np.arange(len(texts))
-        ranks = suffix_ranks(letters, int(self.sizes.max(initial=0)) + 1)
+        ranks, shared = suffix_ranks(letters, int(self.sizes.max(initial=0)) + 1, length)
         order = np.empty(len(ranks), np.int64)
         order[ranks] = np.arange(len(ranks))
 
@@ -49,21 +65,10 @@ class RunIndex:
         self.leads_to = np.empty(len(heads), np.int64)
         self.leads_to[by_letter] = np.cumsum(lengths[by_letter]) - lengths[by_letter]
 
-        shared = self.shared_bytes(letters, order, length)
         self.matches = np.flatnonzero(~shared)
         self.earliest = np.minimum.reduceat(order, self.matches)
         self.ends = ends
 
-    @staticmethod
-    def shared_bytes(letters: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
-        """Whether each suffix shares its first ``length`` bytes with the one before it in order."""
-        same = np.zeros(len(order), bool)
-        left = np.flatnonzero(np.maximum(order[1:], order[:-1]) + length <= len(letters)) + 1
-        for k in range(length):
-            left = left[letters[order[left] + k] == letters[order[left - 1] + k]]
-        same[left] = True
-        return same
-
     def repeats(self) -> list[np.ndarray]:
         """For each text, the starts of its ``length``-byte strings that also start earlier.
 

@@ -42,7 +42,7 @@ def invented(seed: int) -> list[str | None]:
     return texts + [texts[20]] * 5
 
 
-@pytest.mark.parametrize("crowded", [2_000, 2])
+@pytest.mark.parametrize("crowded", [20_000, 2])
 def test_removed_bytes_equal_a_plain_scan(spark, monkeypatch, crowded):
     monkeypatch.setattr(long_repeats, "CROWDED", crowded)
     texts = invented(crowded)
