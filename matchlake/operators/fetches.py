@@ -21,8 +21,10 @@ _FITTING_TYPE_PREFIX = {"bigint": "BIGINT", "string": "STRING", "boolean": "BOOL
 
 
 def body_elements(body: Column) -> Column:
-    """The elements of a JSON array body as JSON texts; null if the body is not a JSON array."""
-    return F.from_json(body, "array<string>")
+    """The elements of a JSON array body as JSON texts; null if the whole body is not one JSON array."""
+    # The parser stops at the end of the first value; inside brackets, text after it is an error or a second value.
+    whole = F.size(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")) == 1
+    return F.when(whole, F.from_json(body, "array<string>"))
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:

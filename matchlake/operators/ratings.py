@@ -45,31 +45,26 @@ def rated_matches(team_rows: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Component label (smallest member id) of every node of an undirected edge list (src, dst).
 
-    Min-label propagation: each round every node takes the smallest label
-    among itself and its neighbours; rounds stop when no label changes.
-    Lineage is cut with ``checkpoint`` each round.
+    Each round every node takes the smallest label among itself and its neighbours, and then
+    the label of that label, so long chains need few rounds.  Rounds go on until no label
+    changes.  Lineage is cut with ``checkpoint`` each round.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.distinct().checkpoint()
     labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_iterations):
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
-        )
-        updated = (
-            labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        )
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        )
+    while True:
+        offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
+        nearest = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
+        further = nearest.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        updated = nearest.join(further, "label").select("node", F.col("next").alias("label")).checkpoint()
+        old = labels.withColumnRenamed("label", "old")
+        if updated.join(old, "node").where(F.col("label") != F.col("old")).isEmpty():
+            return updated
         labels = updated
-        if changed.isEmpty():
-            break
-    return labels
 
 
 _ELO_SCHEMA = "teamID bigint, rating double, matches bigint"

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 QUANTILE_ACCURACY = 10_000
-DISTINCT_RSD = 0.02
+DISTINCT_RSD = 0.01
 
 
 def _scoring(goals: DataFrame) -> DataFrame:

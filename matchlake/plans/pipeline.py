@@ -15,12 +15,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.operators.cleaning import observe_count
 from matchlake.operators.fetches import parse_match_lines, raw_lines
 from matchlake.operators.perspective import match_team_stats
 from matchlake.operators.silver import silver_matches
 from matchlake.operators.summaries import team_season_summary
 from matchlake.schema import MATCH_COLUMNS
+from matchlake.session import path_exists
 from matchlake.sources.layers import (
     guarded_read,
     guarded_write,
@@ -74,7 +74,7 @@ def land_stage(responses: DataFrame, layout: Layout, report: RunReport) -> None:
 def bronze_stage(spark: SparkSession, layout: Layout, report: RunReport) -> None:
     """Parse raw lines with the fixed match schema into the bronze table."""
     path = layout.path("raw")
-    exists = os.path.exists(path) or _exists(spark, path)
+    exists = path_exists(spark, path)
     raw = read_raw(spark, path) if exists else None
     non_empty = raw is not None and not raw.isEmpty()
     wrote = False
@@ -89,24 +89,18 @@ def silver_stage(spark: SparkSession, layout: Layout, report: RunReport) -> None
     bronze = guarded_read(spark, layout.path("bronze"))
     wrote = False
     if bronze is not None:
-        records = bronze.select(*MATCH_COLUMNS)
-        before, before_obs = observe_count(records, "bronze_rows")
-        silver, after_obs = observe_count(silver_matches(before), "silver_rows")
-        wrote = guarded_write(silver, layout.path("silver"))
+        wrote = guarded_write(silver_matches(bronze.select(*MATCH_COLUMNS)), layout.path("silver"))
         if wrote:
-            log.info(
-                "rows before cleaning: %s, after cleaning: %s",
-                before_obs.get.get("rows"),
-                after_obs.get.get("rows"),
-            )
-    report.add("silver", _exists(spark, layout.path("bronze")), bronze is not None, wrote)
+            after = spark.read.parquet(layout.path("silver")).count()
+            log.info("rows before cleaning: %s, after cleaning: %s", bronze.count(), after)
+    report.add("silver", path_exists(spark, layout.path("bronze")), bronze is not None, wrote)
 
 
 def match_stats_stage(spark: SparkSession, layout: Layout, report: RunReport) -> None:
     """Home and away feature rows of every silver match."""
     silver = guarded_read(spark, layout.path("silver"))
     wrote = guarded_write(match_team_stats(silver), layout.path("match_team_stats")) if silver is not None else False
-    report.add("match_team_stats", _exists(spark, layout.path("silver")), silver is not None, wrote)
+    report.add("match_team_stats", path_exists(spark, layout.path("silver")), silver is not None, wrote)
 
 
 def summary_stage(spark: SparkSession, layout: Layout, report: RunReport) -> None:
@@ -115,14 +109,7 @@ def summary_stage(spark: SparkSession, layout: Layout, report: RunReport) -> Non
     wrote = (
         guarded_write(team_season_summary(stats), layout.path("team_season_summary")) if stats is not None else False
     )
-    report.add("team_season_summary", _exists(spark, layout.path("match_team_stats")), stats is not None, wrote)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    report.add("team_season_summary", path_exists(spark, layout.path("match_team_stats")), stats is not None, wrote)
 
 
 def run_pipeline(

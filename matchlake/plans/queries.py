@@ -1,15 +1,16 @@
 """Every query over a folder of stored input tables, as ``f(spark, data_dir) -> DataFrame``.
 
 Each function reads the tables it needs from ``data_dir`` (``match_feed``,
-``api_responses``, ``league_seasons``, ``live_events``) and returns a lazy
+``api_responses``, ``league_seasons``, ``live_events``) and returns a
 DataFrame; nothing is collected.  The work of each query grows with its input
-tables.  Queries that must store state (streams, merges, the layered
-pipeline) use a new folder under the session's shared checkpoint folder.
+tables.  Queries that store something (layers, streams, merges, the
+layered pipeline) use a new folder under the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +35,12 @@ from matchlake.operators.nested import explode_flatten, explode_flatten_multi, f
 from matchlake.plans import pipeline
 from matchlake.schema import FLATTENED_STRUCTS, PAIRED_ARRAYS, TEAM_SEASON_SUMMARY_COLUMNS
 from matchlake.sources import tables
+from matchlake.sources.layers import guarded_write, land_raw, read_raw
 from matchlake.streaming import live, upserts
 from matchlake.streaming.changelog import work_dir
 
+log = logging.getLogger(__name__)
+
 # ---------------------------------------------------------------- shared inputs
 
 
@@ -71,29 +75,41 @@ def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- layers of the pipeline
 
 
+def _run_stage(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Store a layer through the guarded write and return the stored rows."""
+    path = f"{work_dir(spark, name)}/{name}"
+    return spark.read.parquet(path) if guarded_write(rows, path) else spark.createDataFrame([], rows.schema)
+
+
 def land_raw_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw JSON lines of each league-season's usable API response."""
-    return fetches.raw_lines(tables.api_responses(spark, data_dir))
+    """Land the raw JSON lines of each league-season's usable API response; return the stored lines."""
+    path = f"{work_dir(spark, 'raw')}/raw"
+    land_raw(fetches.raw_lines(tables.api_responses(spark, data_dir)), path)
+    return read_raw(spark, path)
 
 
 def bronze_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze rows parsed from the usable API responses with the fixed match schema."""
-    return fetches.bronze_from_responses(tables.api_responses(spark, data_dir))
+    """Store bronze rows, parsed from the landed lines with the fixed match schema."""
+    return _run_stage(spark, "bronze", fetches.parse_match_lines(land_raw_seasons(spark, data_dir)))
 
 
 def silver_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver: one cleaned, flattened row per valid match of the feed."""
-    return _silver(spark, data_dir)
+    """Store silver: one cleaned, flattened row per valid match; log the rows before and after."""
+    feed = _feed(spark, data_dir)
+    stored = _run_stage(spark, "silver", silver.silver_matches(feed))
+    log.info("rows before cleaning: %s, after cleaning: %s", feed.count(), stored.count())
+    return stored
 
 
 def match_team_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Home and away feature rows of every silver match."""
-    return perspective.match_team_stats(_silver(spark, data_dir))
+    """Store home and away feature rows of every silver match."""
+    return _run_stage(spark, "match_team_stats", perspective.match_team_stats(_silver(spark, data_dir)))
 
 
 def team_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Team results per calendar year, from the silver-based match stats."""
-    return summaries.team_season_summary(perspective.match_team_stats(_silver(spark, data_dir)))
+    """Store team results per calendar year, from the silver-based match stats."""
+    stats = perspective.match_team_stats(_silver(spark, data_dir))
+    return _run_stage(spark, "team_season_summary", summaries.team_season_summary(stats))
 
 
 def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from matchlake.session import remove_own_folder
+
 log = logging.getLogger(__name__)
 
 RAW_SCHEMA = "requestId bigint, position int, line string, league string, season bigint"
@@ -73,13 +76,21 @@ def guarded_read(spark: SparkSession, path: str) -> DataFrame | None:
 def guarded_write(df: DataFrame | None, path: str, partition_by: list[str] | None = None) -> bool:
     """Write ``df`` to ``path`` unless it is None or empty; return whether it wrote.
 
-    Skipping keeps the earlier output in place.
+    Skipping keeps the earlier output in place.  The rows are computed once, into a new
+    folder beside ``path``, and copied from there if there are any.
     """
-    if df is None or df.isEmpty():
-        log.warning("nothing to write to %s; earlier output kept", path)
-        return False
-    write_parquet(df, path, partition_by)
-    return True
+    if df is not None:
+        spark, staging = df.sparkSession, f"{path.rstrip('/')}-new-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(staging)
+        stored = spark.read.schema(df.schema).parquet(staging)
+        filled = not stored.isEmpty()
+        if filled:
+            write_parquet(stored, path, partition_by)
+        remove_own_folder(spark, staging)
+        if filled:
+            return True
+    log.warning("nothing to write to %s; earlier output kept", path)
+    return False
 
 
 def json_rendered(df: DataFrame) -> DataFrame:

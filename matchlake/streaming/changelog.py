@@ -17,8 +17,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from matchlake.session import ensure_checkpoint_dir
+from matchlake.session import ensure_checkpoint_dir, path_exists
 
 BATCH_COLUMN = "batchId"
 
@@ -38,11 +39,21 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
-    """The table as of the newest batch: per key, the row of the highest batch id."""
-    reader = spark.read
-    if schema is not None and not os.path.exists(path):
+def read_table_stream(spark: SparkSession, folder: str, table: str, schema: StructType) -> DataFrame:
+    """Table ``table`` of ``folder`` as a stream, stored as one file, several files or a folder of part files."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 64).parquet(f"{folder.rstrip('/')}/{table}*.parquet")
+
+
+def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | None = None) -> DataFrame:
+    """The table as of the newest batch: per key, the row of the highest batch id.
+
+    With ``schema``, a table that no batch has written yet is empty.
+    """
+    if schema is not None and not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())]))
     df = reader.parquet(path)
     value_cols = [c for c in df.columns if c not in set(keys) and c != BATCH_COLUMN]
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), F.col(BATCH_COLUMN)).alias("__v"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.schema import LIVE_EVENT_SCHEMA
-from matchlake.streaming.changelog import read_latest, run_to_changelog, work_dir
+from matchlake.streaming.changelog import read_latest, read_table_stream, run_to_changelog, work_dir
 
 GOAL = "goal"
 GOAL_CANCELLED = "goal_cancelled"
@@ -21,14 +21,9 @@ LATE_AFTER_MINUTES = 10
 WINDOW = "5 minutes"
 
 
-def read_event_stream(spark: SparkSession, folder: str, file_glob: str = "live_events*.parquet") -> DataFrame:
-    """Ticker events of ``folder`` as a stream (files matching ``file_glob``)."""
-    return (
-        spark.readStream.schema(LIVE_EVENT_SCHEMA)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", 64)
-        .parquet(folder)
-    )
+def read_event_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The ticker events of ``folder`` as a stream: their files, or the part files of their table folder."""
+    return read_table_stream(spark, folder, "live_events", LIVE_EVENT_SCHEMA)
 
 
 def first_arrivals(events: DataFrame) -> DataFrame:
@@ -47,15 +42,17 @@ def first_arrivals(events: DataFrame) -> DataFrame:
 def live_scores(events: DataFrame) -> DataFrame:
     """Goals per match and team: distinct goal event ids minus distinct cancellation ids.
 
-    Deduplicating on (event id, match, team, type) keeps the count exact and
-    independent of which copy of a repeated delivery arrives first, even when
-    copies of one id disagree.
+    Deduplicating on (event id, match, team, type) keeps the count exact, and every
+    delivery sets the last event time, so neither depends on which copy of a
+    repeated event arrives first, even when copies disagree.
     """
     scoring = events.where(F.col("eventType").isin(GOAL, GOAL_CANCELLED) & F.col("teamId").isNotNull())
     distinct = scoring.dropDuplicates(["eventId", "matchID", "teamId", "eventType"])
     delta = F.when(F.col("eventType") == GOAL, F.lit(1)).otherwise(F.lit(-1))
-    return distinct.groupBy("matchID", "teamId").agg(
-        F.sum(delta).cast("bigint").alias("goals"), F.max("eventTime").alias("lastEventTime")
+    counts = distinct.select("matchID", "teamId", delta.alias("delta"), F.lit(None).cast("timestamp_ntz").alias("eventTime"))
+    rows = scoring.select("matchID", "teamId", F.lit(0).alias("delta"), "eventTime").unionByName(counts)
+    return rows.groupBy("matchID", "teamId").agg(
+        F.sum("delta").cast("bigint").alias("goals"), F.max("eventTime").alias("lastEventTime")
     )
 
 
@@ -125,8 +122,9 @@ def event_arrival_windows(events: DataFrame) -> DataFrame:
 
 def _run(spark: SparkSession, folder: str, name: str, transform, keys: list[str]) -> DataFrame:
     base = work_dir(spark, name)
-    run_to_changelog(transform(read_event_stream(spark, folder)), f"{base}/table", f"{base}/checkpoint")
-    return read_latest(spark, f"{base}/table", keys)
+    rows = transform(read_event_stream(spark, folder))
+    run_to_changelog(rows, f"{base}/table", f"{base}/checkpoint")
+    return read_latest(spark, f"{base}/table", keys, rows.schema)
 
 
 def stream_event_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from matchlake.functions.times import parse_iso_timestamp
 from matchlake.operators.versions import version_rank_key, with_final_score
 from matchlake.schema import MATCH_SCHEMA
-from matchlake.streaming.changelog import read_latest, run_to_changelog, work_dir
+from matchlake.session import remove_own_folder
+from matchlake.streaming.changelog import read_latest, read_table_stream, run_to_changelog, work_dir
 
 TABLE_COLUMNS = ["matchID", "lastUpdate", "kickoff", "isFinished", "finalTeam1", "finalTeam2"]
 RANK_FIELDS = ["rankUpdated", "rankGoals", "rankResults", "rankJson"]
@@ -59,14 +60,9 @@ def as_table(best: DataFrame) -> DataFrame:
     )
 
 
-def read_match_stream(spark: SparkSession, folder: str, file_glob: str = "match_feed*.parquet") -> DataFrame:
-    """Match feed files of ``folder`` as a stream."""
-    return (
-        spark.readStream.schema(MATCH_SCHEMA)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", 64)
-        .parquet(folder)
-    )
+def read_match_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The match feed of ``folder`` as a stream: its files, or the part files of its table folder."""
+    return read_table_stream(spark, folder, "match_feed", MATCH_SCHEMA)
 
 
 def stream_match_upserts(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
@@ -76,8 +72,9 @@ def stream_match_upserts(spark: SparkSession, folder: str, base: str | None = No
     same ``base`` resumes from the checkpoint.
     """
     base = base or work_dir(spark, "match-upserts")
-    run_to_changelog(best_versions(read_match_stream(spark, folder)), f"{base}/table", f"{base}/checkpoint")
-    return as_table(read_latest(spark, f"{base}/table", ["matchID"]))
+    best = best_versions(read_match_stream(spark, folder))
+    run_to_changelog(best, f"{base}/table", f"{base}/checkpoint")
+    return as_table(read_latest(spark, f"{base}/table", ["matchID"], best.schema))
 
 
 def _bucket(df: DataFrame) -> DataFrame:
@@ -111,12 +108,5 @@ def merge_versions(spark: SparkSession, path: str, deliveries: DataFrame) -> Dat
     merged.write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging).select(*[c for c in current.columns if c != "bucket"], "bucket")
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
-    _remove_own_folder(spark, staging)
+    remove_own_folder(spark, staging)
     return as_table(spark.read.parquet(path).drop("bucket"))
-
-
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this merge created, through Hadoop's file system API."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
