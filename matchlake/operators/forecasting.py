@@ -11,60 +11,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchlake.streaming.changelog import work_dir
 
 TRAIN_LAST_SEASON = 2019
 FORM_WINDOWS = (5, 20, None)
-OUTCOME_LABELS = ["win", "draw", "loss"]
 
 
-def _form(team_rows: DataFrame, matches: int | None) -> DataFrame:
-    """Per team row: mean points and goal difference over the team's earlier matches.
+def form_features(team_rows: DataFrame) -> tuple[DataFrame, list[str]]:
+    """One row per match with both sides' form compared, and the feature names.
 
-    ``matches`` bounds the window to the last n matches; None takes all earlier ones.
+    Form is the mean points, goal difference and goals over a team's last matches before this
+    one, for each length in ``FORM_WINDOWS`` (None takes all).  All lengths share one sort per
+    team, and one grouping per match pairs the sides.
     """
-    rows = team_rows.where(F.col("teamID").isNotNull())
+    known = F.col("teamID").isNotNull()
     order = [F.col("matchDateTimeUTC").asc(), F.col("matchID").asc(), F.col("isHome").asc()]
-    start = Window.unboundedPreceding if matches is None else -matches
-    w = Window.partitionBy("teamID").orderBy(*order).rowsBetween(start, -1)
-    return rows.select(
-        "matchID",
-        "teamID",
-        "isHome",
-        F.avg("points").over(w).alias("pts"),
-        F.avg("goalDifference").over(w).alias("gd"),
-        F.avg("goalsFor").over(w).alias("gf"),
-    )
-
-
-def form_features(team_rows: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Home rows with the home-minus-away difference of both sides' form, and the feature names."""
-    home = team_rows.where(F.col("isHome"))
-    base = home.select("matchID", "teamID", "opponentID", "leagueSeason", "matchOutcome", "totalGoals")
-    names: list[str] = []
+    forms, names = [], []
     for n in FORM_WINDOWS:
-        form = _form(team_rows, n)
-        tag = "all" if n is None else str(n)
-        h = form.where(F.col("isHome")).select(
-            "matchID", F.col("teamID"), *[F.col(c).alias(f"h_{c}") for c in ("pts", "gd", "gf")]
-        )
-        a = form.where(~F.col("isHome")).select(
-            "matchID", F.col("teamID").alias("opponentID"), *[F.col(c).alias(f"a_{c}") for c in ("pts", "gd", "gf")]
-        )
-        base = base.join(h, ["matchID", "teamID"], "left").join(a, ["matchID", "opponentID"], "left")
-        base = base.select(
-            *[c for c in base.columns if not c.startswith(("h_", "a_"))],
-            (F.col("h_pts") - F.col("a_pts")).alias(f"dpts{tag}"),
-            (F.col("h_gd") - F.col("a_gd")).alias(f"dgd{tag}"),
-            (F.col("h_gf") + F.col("a_gf")).alias(f"sgf{tag}"),
-        )
-        names.extend([f"dpts{tag}", f"dgd{tag}", f"sgf{tag}"])
-    return base, names
+        start, tag = (Window.unboundedPreceding, "all") if n is None else (-n, str(n))
+        earlier = Window.partitionBy("teamID").orderBy(*order).rowsBetween(start, -1)
+        for short, column in (("pts", "points"), ("gd", "goalDifference"), ("gf", "goalsFor")):
+            forms.append(F.when(known, F.avg(column).over(earlier)).alias(f"{short}{tag}"))
+            names.append(f"{short}{tag}")
+    outcome = F.when(F.col("matchOutcome") == "win", 0.0).when(F.col("matchOutcome") == "draw", 1.0).otherwise(2.0)
+    goals = F.col("totalGoals").cast("double").alias("goals")
+    rows = team_rows.select("matchID", "isHome", F.col("leagueSeason"), outcome.alias("label"), goals, *forms)
+    side = F.struct("leagueSeason", "label", "goals", *names)
+    matches = rows.groupBy("matchID").agg(
+        F.max(F.when(F.col("isHome"), side)).alias("home"), F.max(F.when(~F.col("isHome"), side)).alias("away")
+    )
+    # Goals of both sides add up; points and differences are compared.
+    compared = [
+        (F.col(f"home.{c}") + F.col(f"away.{c}") if c.startswith("gf") else F.col(f"home.{c}") - F.col(f"away.{c}")).alias(c)
+        for c in names
+    ]
+    return matches.where("home is not null").select("matchID", "home.leagueSeason", "home.label", "home.goals", *compared), names
 
 
 def _prepared(team_rows: DataFrame):
+    """Training and prediction rows with a ``features`` vector, from one stored feature table."""
     from pyspark.ml.feature import Imputer, VectorAssembler
 
     data, names = form_features(team_rows)
+    path = f"{work_dir(team_rows.sparkSession, 'form-features')}/features"
+    data.write.parquet(path)
+    data = team_rows.sparkSession.read.schema(data.schema).parquet(path)
     train = data.where(F.col("leagueSeason") <= TRAIN_LAST_SEASON)
     test = data.where(F.col("leagueSeason") > TRAIN_LAST_SEASON)
     imputer = Imputer(inputCols=names, outputCols=[f"{n}_i" for n in names], strategy="mean").fit(train)
@@ -81,10 +72,7 @@ def outcome_prediction(team_rows: DataFrame) -> DataFrame:
     from pyspark.ml.functions import vector_to_array
 
     train, test = _prepared(team_rows)
-    label = F.when(F.col("matchOutcome") == "win", 0.0).when(F.col("matchOutcome") == "draw", 1.0).otherwise(2.0)
-    model = LogisticRegression(family="multinomial", regParam=0.2, maxIter=100, labelCol="label").fit(
-        train.withColumn("label", label)
-    )
+    model = LogisticRegression(family="multinomial", regParam=0.2, maxIter=100, labelCol="label").fit(train)
     p = vector_to_array(F.col("probability"))
     predicted = model.transform(test)
     total = p[0] + p[1] + p[2]
@@ -100,7 +88,7 @@ def total_goals_forecast(team_rows: DataFrame) -> DataFrame:
     train, test = _prepared(team_rows)
     model = GeneralizedLinearRegression(
         family="poisson", link="log", labelCol="goals", regParam=0.01, maxIter=50
-    ).fit(train.withColumn("goals", F.col("totalGoals").cast("double")))
+    ).fit(train)
     return model.transform(test).select("matchID", F.col("prediction").alias("expectedGoals"))
 
 
