@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchlake.schema import MATCH_COLUMNS, MATCH_SCHEMA
+from matchlake.schema import MATCH_SCHEMA
 
 SEASON_KEYS = ["leagueShortcut", "leagueSeason"]
 
@@ -72,14 +72,36 @@ def raw_lines(responses: DataFrame) -> DataFrame:
     ).select("league", "season", "requestId", F.col("position").cast("int").alias("position"), "line")
 
 
+def _with_any_text(data_type: T.DataType) -> T.DataType:
+    """The type with every text field replaced by a variant, which remembers its JSON type."""
+    if isinstance(data_type, T.StructType):
+        return T.StructType([T.StructField(f.name, _with_any_text(f.dataType)) for f in data_type.fields])
+    if isinstance(data_type, T.ArrayType):
+        return T.ArrayType(_with_any_text(data_type.elementType))
+    return T.VariantType() if isinstance(data_type, T.StringType) else data_type
+
+
+def _only_real_text(value: Column, data_type: T.DataType) -> Column:
+    """The value in its own type, where text fields keep JSON strings and nothing else."""
+    if isinstance(data_type, T.StructType):
+        fields = [_only_real_text(value.getField(f.name), f.dataType).alias(f.name) for f in data_type.fields]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(data_type, T.ArrayType):
+        return F.transform(value, lambda x: _only_real_text(x, data_type.elementType))
+    if isinstance(data_type, T.StringType):
+        return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+    return value
+
+
 def parse_match_lines(lines: DataFrame, keep: tuple[str, ...] = ("league", "season", "position")) -> DataFrame:
     """Parse raw lines with the fixed 17-column match schema, permissively.
 
     Unknown fields are ignored, missing ones are null, and a field whose JSON
     value does not fit its type is null while the rest of the row survives.
     """
-    parsed = lines.select(*keep, F.from_json("line", MATCH_SCHEMA).alias("r"))
-    return parsed.select(*keep, *[F.col("r").getField(c).alias(c) for c in MATCH_COLUMNS])
+    parsed = lines.select(*keep, F.from_json("line", _with_any_text(MATCH_SCHEMA)).alias("r"))
+    fields = [_only_real_text(F.col("r").getField(f.name), f.dataType).alias(f.name) for f in MATCH_SCHEMA.fields]
+    return parsed.select(*keep, *fields)
 
 
 def bronze_from_responses(responses: DataFrame) -> DataFrame:

@@ -12,11 +12,11 @@ import sys
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.text import clean_text
-from matchlake.session import ship_by_value
+from matchlake.session import path_exists, ship_by_value
 from matchlake.functions.times import parse_iso_timestamp
 from matchlake.operators.versions import (
     FINAL_RESULT_TYPE,
@@ -246,9 +246,21 @@ def team_name_history(observations: DataFrame) -> DataFrame:
     ).withColumn("isCurrent", F.col("validTo").isNull())
 
 
-def history_as_observations(history: DataFrame) -> DataFrame:
-    """The version starts of a stored history, as observations that rebuild it exactly."""
-    return history.select("teamID", F.col("validFrom").alias("t"), "teamName")
+def merge_team_names(spark: SparkSession, path: str, deliveries: DataFrame) -> DataFrame:
+    """Merge new deliveries into the team-name history stored at ``path``; return the merged history.
+
+    The observations are kept beside the history, because a late delivery can
+    fall inside a run of equal names.  Only observations not seen before are
+    added, so a repeated merge changes nothing and the order of deliveries does
+    not matter.
+    """
+    seen_path, history_path = f"{path}/observations", f"{path}/history"
+    new = team_name_observations(deliveries)
+    if path_exists(spark, seen_path):
+        new = new.join(spark.read.parquet(seen_path), ["teamID", "t", "teamName"], "left_anti")
+    new.write.mode("append").parquet(seen_path)
+    team_name_history(spark.read.parquet(seen_path)).write.mode("overwrite").parquet(history_path)
+    return spark.read.parquet(history_path)
 
 
 def catalog_reconciliation(catalogue: DataFrame, feed: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions.times import parse_iso_timestamp
@@ -453,11 +453,12 @@ def data_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected feed rows with their reason, after writing them to a quarantine table."""
-    _, rejected = quality.split_invalid(_feed(spark, data_dir))
+    """Rejected feed rows with their reason, after storing accepted and rejected rows side by side."""
+    accepted, rejected = quality.split_invalid(_feed(spark, data_dir))
     target = work_dir(spark, "quarantine")
-    rejected.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    accepted.write.mode("overwrite").parquet(f"{target}/accepted")
+    rejected.write.mode("overwrite").parquet(f"{target}/rejected")
+    return spark.read.parquet(f"{target}/rejected")
 
 
 def match_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -469,7 +470,12 @@ def late_score_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.team_name_history(quality.team_name_observations(_feed(spark, data_dir)))
+    """Store the name history of versions before 2020 (or undated), then merge every later delivery into it."""
+    feed = _feed(spark, data_dir)
+    early = _delivered_early()
+    path = work_dir(spark, "team-names")
+    quality.merge_team_names(spark, path, feed.where(early))
+    return quality.merge_team_names(spark, path, feed.where(~early))
 
 
 def catalog_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -553,11 +559,16 @@ def stream_match_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
 MERGE_CUTOFF = dt.datetime(2020, 1, 1)
 
 
+def _delivered_early() -> Column:
+    """Whether a feed row belongs to the first delivery: updated before the cutoff, or undated."""
+    updated = parse_iso_timestamp(F.col("lastUpdateDateTime"))
+    return F.coalesce(updated < F.lit(MERGE_CUTOFF).cast("timestamp_ntz"), F.lit(True))
+
+
 def merge_match_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the table of versions before 2020 (or undated), then merge every later delivery into it."""
     feed = _feed(spark, data_dir)
-    updated = parse_iso_timestamp(F.col("lastUpdateDateTime"))
-    early = F.coalesce(updated < F.lit(MERGE_CUTOFF).cast("timestamp_ntz"), F.lit(True))
+    early = _delivered_early()
     path = work_dir(spark, "match-table") + "/table"
     upserts.write_match_table(upserts.best_versions(feed.where(early)), path)
     return upserts.merge_versions(spark, path, feed.where(~early))
