@@ -179,13 +179,12 @@ def halftime_fulltime(matches: DataFrame) -> DataFrame:
 
 
 def first_goal_outcomes(matches: DataFrame) -> DataFrame:
-    """How the side that scored first fared, per league."""
+    """How the side that scored first fared, per league; a match whose first goal has no known side is left out."""
     seq = with_goal_sequence(matches.where(F.col("league").isNotNull()))
-    known = F.exists(F.col("goalSeq"), lambda g: g["creditedSide"].isNotNull())
     first = F.get(F.col("goalSeq"), 0)["creditedSide"]
     for_first = F.when(first == 1, F.col("finalTeam1")).when(first == 2, F.col("finalTeam2"))
     against_first = F.when(first == 1, F.col("finalTeam2")).when(first == 2, F.col("finalTeam1"))
-    rows = seq.where(known).select(
+    rows = seq.where(first.isNotNull()).select(
         F.col("league").alias("leagueShortcut"), for_first.alias("gf"), against_first.alias("ga")
     )
     return (

@@ -24,7 +24,6 @@ from matchlake.streaming.changelog import read_latest, read_table_stream, run_to
 
 TABLE_COLUMNS = ["matchID", "lastUpdate", "kickoff", "isFinished", "finalTeam1", "finalTeam2"]
 RANK_FIELDS = ["rankUpdated", "rankGoals", "rankResults", "rankJson"]
-BUCKETS = 64
 
 
 def ranked_versions(feed: DataFrame) -> DataFrame:
@@ -77,13 +76,18 @@ def stream_match_upserts(spark: SparkSession, folder: str, base: str | None = No
     return as_table(read_latest(spark, f"{base}/table", ["matchID"], best.schema))
 
 
-def _bucket(df: DataFrame) -> DataFrame:
-    return df.withColumn("bucket", F.pmod(F.xxhash64("matchID"), F.lit(BUCKETS)).cast("int"))
+def _bucket(df: DataFrame, buckets: int) -> DataFrame:
+    return df.withColumn("bucket", F.pmod(F.xxhash64("matchID"), F.lit(buckets)).cast("int"))
 
 
-def write_match_table(best: DataFrame, path: str) -> None:
-    """Store a keyed match table (with rank keys), partitioned by a hash bucket of ``matchID``."""
-    _bucket(best).write.mode("overwrite").partitionBy("bucket").parquet(path)
+def write_match_table(best: DataFrame, path: str, buckets: int = 64) -> None:
+    """Store a keyed match table (with rank keys) under ``path``, partitioned by a hash bucket of ``matchID``.
+
+    A merge rewrites the buckets it touches, so choose more of them for a larger
+    table.  Every row keeps the count, and merges go by it.
+    """
+    counted = _bucket(best, buckets).withColumn("buckets", F.lit(buckets))
+    counted.write.mode("overwrite").partitionBy("bucket").parquet(path)
 
 
 def merge_versions(spark: SparkSession, path: str, deliveries: DataFrame) -> DataFrame:
@@ -95,8 +99,10 @@ def merge_versions(spark: SparkSession, path: str, deliveries: DataFrame) -> Dat
     inserted and nothing is deleted, so running the same merge twice changes
     nothing.  Returns the merged table.
     """
-    incoming = _bucket(best_versions(deliveries))
     current = spark.read.parquet(path)
+    stored = current.select("buckets").first()
+    buckets = stored["buckets"] if stored else 64
+    incoming = _bucket(best_versions(deliveries), buckets)
     touched = incoming.select("bucket").distinct()
     affected = current.join(F.broadcast(touched), "bucket", "left_semi")
     value_cols = [c for c in incoming.columns if c not in ("matchID", "bucket")]
@@ -104,6 +110,7 @@ def merge_versions(spark: SparkSession, path: str, deliveries: DataFrame) -> Dat
         incoming.select("matchID", "bucket", F.struct(*value_cols).alias("v"))
     )
     merged = both.groupBy("bucket", "matchID").agg(F.max("v").alias("v")).select("bucket", "matchID", "v.*")
+    merged = merged.withColumn("buckets", F.lit(buckets))
     staging = os.path.join(os.path.dirname(path.rstrip("/")), f"_merge-{uuid.uuid4().hex[:12]}")
     merged.write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging).select(*[c for c in current.columns if c != "bucket"], "bucket")
