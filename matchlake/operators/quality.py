@@ -246,8 +246,15 @@ def team_name_history(observations: DataFrame) -> DataFrame:
     ).withColumn("isCurrent", F.col("validTo").isNull())
 
 
-def merge_team_names(spark: SparkSession, path: str, deliveries: DataFrame) -> DataFrame:
-    """Merge new deliveries into the team-name history stored at ``path``; return the merged history.
+def record_name_observations(records: DataFrame) -> DataFrame:
+    """Distinct (teamID, time, name) of master data listings; listings without team or name do not count."""
+    name = clean_text(F.col("teamName"))
+    seen = records.select(F.col("teamId").alias("teamID"), F.col("observedAt").alias("t"), name.alias("teamName"))
+    return seen.dropna().distinct()
+
+
+def merge_team_names(spark: SparkSession, path: str, observations: DataFrame) -> DataFrame:
+    """Merge (teamID, t, teamName) observations into the history stored at ``path``; return the merged history.
 
     The observations are kept beside the history, because a late delivery can
     fall inside a run of equal names.  Only observations not seen before are
@@ -255,7 +262,7 @@ def merge_team_names(spark: SparkSession, path: str, deliveries: DataFrame) -> D
     not matter.
     """
     seen_path, history_path = f"{path}/observations", f"{path}/history"
-    new = team_name_observations(deliveries)
+    new = observations
     if path_exists(spark, seen_path):
         new = new.join(spark.read.parquet(seen_path), ["teamID", "t", "teamName"], "left_anti")
     new.write.mode("append").parquet(seen_path)
@@ -263,6 +270,28 @@ def merge_team_names(spark: SparkSession, path: str, deliveries: DataFrame) -> D
     return spark.read.parquet(history_path)
 
 
+def names_at_kickoff(matches: DataFrame, history: DataFrame) -> DataFrame:
+    """The names both teams of every match bore at its kick-off.
+
+    Before a team's first version, its first one counts.  A version that another of the
+    same moment replaces is never in force.  A team has few versions, so they travel as
+    one array per team.
+    """
+    in_force = history.where(F.col("validTo").isNull() | (F.col("validTo") > F.col("validFrom")))
+    versions = F.array_sort(F.collect_list(F.struct("validFrom", "validTo", "teamName")))
+    names = in_force.groupBy("teamID").agg(versions.alias("versions"))
+
+    def name(versions: Column) -> Column:
+        begun = F.filter(versions, lambda v: v.getField("validFrom") <= F.col("kickoff"))
+        return F.coalesce(F.try_element_at(begun, F.lit(-1)), F.get(versions, 0)).getField("teamName")
+
+    sides = matches.select("matchID", "kickoff", F.col("team1.teamId").alias("t1"), F.col("team2.teamId").alias("t2"))
+    home = names.select(F.col("teamID").alias("t1"), F.col("versions").alias("v1"))
+    away = names.select(F.col("teamID").alias("t2"), F.col("versions").alias("v2"))
+    named = sides.join(home, "t1", "left").join(away, "t2", "left")
+    return named.select("matchID", "kickoff", name(F.col("v1")).alias("homeName"), name(F.col("v2")).alias("awayName"))
+
+
 def catalog_reconciliation(catalogue: DataFrame, feed: DataFrame) -> DataFrame:
     """League-seasons of the catalogue against the feed: matches and teams seen."""
     seen = (

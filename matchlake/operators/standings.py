@@ -215,18 +215,23 @@ def biggest_wins(team_rows: DataFrame, top: int = 5) -> DataFrame:
     )
 
 
+def with_previous_means(team_rows: DataFrame, matches: int = 5) -> DataFrame:
+    """Rows of known teams with the number and means of the team's previous ``matches`` matches."""
+    w = Window.partitionBy("teamID").orderBy(*_team_order()).rowsBetween(-matches, -1)
+    return team_rows.where(F.col("teamID").isNotNull()).withColumns(
+        {
+            "prevMatches": F.count(F.lit(1)).over(w).cast("int"),
+            "avgGoalsFor": F.avg("goalsFor").over(w),
+            "avgGoalsAgainst": F.avg("goalsAgainst").over(w),
+            "avgPoints": F.avg("points").over(w),
+        }
+    )
+
+
 def rolling_team_stats(team_rows: DataFrame, matches: int = 5) -> DataFrame:
     """Means over each team's previous ``matches`` matches, the current one excluded."""
-    rows = team_rows.where(F.col("teamID").isNotNull())
-    w = Window.partitionBy("teamID").orderBy(*_team_order()).rowsBetween(-matches, -1)
-    return rows.select(
-        "matchID",
-        "teamID",
-        "isHome",
-        F.count(F.lit(1)).over(w).cast("int").alias("prevMatches"),
-        F.avg("goalsFor").over(w).alias("avgGoalsFor"),
-        F.avg("goalsAgainst").over(w).alias("avgGoalsAgainst"),
-        F.avg("points").over(w).alias("avgPoints"),
+    return with_previous_means(team_rows, matches).select(
+        "matchID", "teamID", "isHome", "prevMatches", "avgGoalsFor", "avgGoalsAgainst", "avgPoints"
     )
 
 

@@ -22,21 +22,24 @@ from matchlake.operators import (
     fetches,
     forecasting,
     goals,
+    local_time,
     perspective,
+    prematch,
     quality,
     ratings,
     scorers,
     silver,
+    simulation,
     standings,
     summaries,
     versions,
 )
 from matchlake.operators.nested import explode_flatten, explode_flatten_multi, flatten_struct, normalize_strings
-from matchlake.plans import pipeline
+from matchlake.plans import pipeline, refresh
 from matchlake.schema import FLATTENED_STRUCTS, PAIRED_ARRAYS, TEAM_SEASON_SUMMARY_COLUMNS
 from matchlake.sources import tables
 from matchlake.sources.layers import guarded_write, land_raw, read_raw
-from matchlake.streaming import live, upserts
+from matchlake.streaming import league_table, live, upserts
 from matchlake.streaming.changelog import work_dir
 
 log = logging.getLogger(__name__)
@@ -335,6 +338,11 @@ def timezone_offset_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return standings.timezone_offset_check(_scored(spark, data_dir))
 
 
+def local_match_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year, month and weekend of every counted match on its league's own clock."""
+    return local_time.local_match_calendar(_counted(spark, data_dir))
+
+
 # ---------------------------------------------------------------- goals and scorers
 
 
@@ -441,6 +449,16 @@ def total_goals_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.total_goals_forecast(_team_rows(spark, data_dir))
 
 
+def prematch_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training table for match models: what was known before each kick-off."""
+    return prematch.prematch_features(_team_rows(spark, data_dir))
+
+
+def season_simulation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title chances of every league-season from its halfway point."""
+    return simulation.season_simulation(_team_rows(spark, data_dir))
+
+
 def team_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.team_style_clusters(_team_rows(spark, data_dir))
 
@@ -474,8 +492,22 @@ def team_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = _feed(spark, data_dir)
     early = _delivered_early()
     path = work_dir(spark, "team-names")
-    quality.merge_team_names(spark, path, feed.where(early))
-    return quality.merge_team_names(spark, path, feed.where(~early))
+    quality.merge_team_names(spark, path, quality.team_name_observations(feed.where(early)))
+    return quality.merge_team_names(spark, path, quality.team_name_observations(feed.where(~early)))
+
+
+def team_name_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the name history of master data delivered before 2012, then merge all later deliveries into it."""
+    records = tables.team_records(spark, data_dir)
+    early = F.coalesce(F.col("deliveredAt") < F.lit(FIRST_DELIVERY_END).cast("timestamp_ntz"), F.lit(False))
+    path = work_dir(spark, "team-records")
+    quality.merge_team_names(spark, path, quality.record_name_observations(records.where(early)))
+    return quality.merge_team_names(spark, path, quality.record_name_observations(records.where(~early)))
+
+
+def names_at_kickoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every match with the names its teams bore at kick-off."""
+    return quality.names_at_kickoff(_scored(spark, data_dir), team_name_history_merge(spark, data_dir))
 
 
 def catalog_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -520,6 +552,11 @@ def live_match_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.stream_match_phases(spark, data_dir)
 
 
+def live_league_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """League tables from the ticker, running matches included."""
+    return league_table.live_league_table(spark, data_dir, _scored(spark, data_dir))
+
+
 def event_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.event_arrival_windows(tables.live_events(spark, data_dir))
 
@@ -557,12 +594,21 @@ def stream_match_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MERGE_CUTOFF = dt.datetime(2020, 1, 1)
+FIRST_DELIVERY_END = dt.datetime(2012, 1, 1)
 
 
-def _delivered_early() -> Column:
+def _delivered_early(cutoff: dt.datetime = MERGE_CUTOFF) -> Column:
     """Whether a feed row belongs to the first delivery: updated before the cutoff, or undated."""
     updated = parse_iso_timestamp(F.col("lastUpdateDateTime"))
-    return F.coalesce(updated < F.lit(MERGE_CUTOFF).cast("timestamp_ntz"), F.lit(True))
+    return F.coalesce(updated < F.lit(cutoff).cast("timestamp_ntz"), F.lit(True))
+
+
+def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the league-season summary of versions before 2012, refresh it with the rest, and report the changes."""
+    feed, early = _feed(spark, data_dir), _delivered_early(FIRST_DELIVERY_END)
+    path = work_dir(spark, "league-summary")
+    refresh.refresh_league_summary(spark, path, feed.where(early))
+    return refresh.refresh_league_summary(spark, path, feed.where(~early))
 
 
 def merge_match_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,3 +31,7 @@ def league_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "live_events")
+
+
+def team_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "team_records")

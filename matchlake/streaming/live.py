@@ -9,6 +9,8 @@ boundaries, arrival order or restarts, and no event is dropped for lateness.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,8 +122,8 @@ def event_arrival_windows(events: DataFrame) -> DataFrame:
     )
 
 
-def _run(spark: SparkSession, folder: str, name: str, transform, keys: list[str]) -> DataFrame:
-    base = work_dir(spark, name)
+def run_events(spark: SparkSession, folder: str, base: str, transform: Callable[[DataFrame], DataFrame], keys: list[str]) -> DataFrame:
+    """Run ``transform`` over the new events of ``folder``; return its table, kept with the stream state under ``base``."""
     rows = transform(read_event_stream(spark, folder))
     run_to_changelog(rows, f"{base}/table", f"{base}/checkpoint")
     return read_latest(spark, f"{base}/table", keys, rows.schema)
@@ -129,14 +131,14 @@ def _run(spark: SparkSession, folder: str, name: str, transform, keys: list[str]
 
 def stream_event_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Run the event dedup stream over ``folder`` to completion; return the deduplicated table."""
-    return _run(spark, folder, "event-dedup", first_arrivals, ["eventId"])
+    return run_events(spark, folder, work_dir(spark, "event-dedup"), first_arrivals, ["eventId"])
 
 
 def stream_live_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Run the live score stream over ``folder`` to completion; return the score table."""
-    return _run(spark, folder, "live-scores", live_scores, ["matchID", "teamId"])
+    return run_events(spark, folder, work_dir(spark, "live-scores"), live_scores, ["matchID", "teamId"])
 
 
 def stream_match_phases(spark: SparkSession, folder: str) -> DataFrame:
     """Run the match phase stream over ``folder`` to completion; return the status table."""
-    return _run(spark, folder, "live-status", match_phases, ["matchID"])
+    return run_events(spark, folder, work_dir(spark, "live-status"), match_phases, ["matchID"])

@@ -17,8 +17,8 @@ def history(df):
 
 
 def test_team_names_do_not_depend_on_delivery_order(spark, scratch):
-    first = feed(spark, [version("2020-01-01T00:00:00", "Old"), version("2020-03-01T00:00:00", "Old")])
-    late = feed(spark, [version("2020-02-01T00:00:00", "New"), version("2020-01-01T00:00:00", " Old ")])
+    first = quality.team_name_observations(feed(spark, [version("2020-01-01T00:00:00", "Old"), version("2020-03-01T00:00:00", "Old")]))
+    late = quality.team_name_observations(feed(spark, [version("2020-02-01T00:00:00", "New"), version("2020-01-01T00:00:00", " Old ")]))
     quality.merge_team_names(spark, f"{scratch}/a", first)
     merged = history(quality.merge_team_names(spark, f"{scratch}/a", late))
     assert [r[2] for r in merged if r[0] == 10] == ["Old", "New", "Old"]
