@@ -1,7 +1,7 @@
 """Every query over a folder of stored input tables, as ``f(spark, data_dir) -> DataFrame``.
 
 Each function reads the tables it needs from ``data_dir`` (``match_feed``,
-``api_responses``, ``league_seasons``, ``live_events``) and returns a
+``api_responses``, ``league_seasons``, ``live_events``, ``team_records``) and returns a
 DataFrame; nothing is collected.  The work of each query grows with its input
 tables.  Queries that store something (layers, streams, merges, the
 layered pipeline) use a new folder under the session's shared checkpoint folder.
