@@ -35,6 +35,33 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
+def branches_above(template: str) -> Column:
+    """All nodes on the way from the host to a template, itself included: depth, node and the next segment.
+
+    The next segment is null at the template itself.
+    """
+    steps = F.split(template, "/")
+    node = lambda i: F.struct(i.alias("depth"), F.array_join(F.slice(steps, 1, i), "/").alias("node"), F.get(steps, i).alias("child"))
+    return F.transform(F.sequence(F.lit(1), F.size(steps)), node)
+
+
+def branch_verdicts(leaves: DataFrame, min_labelled: int, smoothing: float, block_from: float) -> DataFrame:
+    """What the labelled ``leaves`` (host, template, n, bad) below a node say of its other urls: host, node, learned.
+
+    One blocked section must not condemn a clean host, so the labels have to suffice without
+    the node's largest section too: at least ``min_labelled`` of them, and a blocked share,
+    smoothed towards one half, of ``block_from``.  Items are many pages and no section.
+    Nodes with fewer labels have no verdict.
+    """
+    children = leaves.select("host", "n", "bad", F.inline(branches_above("template"))).groupBy("host", "node", "child").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
+    section = F.when(F.col("child").isNull() | (F.col("child") != "*"), F.struct("n", "bad"))
+    nodes = children.groupBy("host", "node").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"), F.max(section).alias("top"))
+    share = lambda bad, n: (bad + smoothing / 2) / (n + smoothing)
+    rest_n, rest_bad = F.col("n") - F.coalesce("top.n", F.lit(0)), F.col("bad") - F.coalesce("top.bad", F.lit(0))
+    weakest = F.least(share(F.col("bad"), F.col("n")), share(rest_bad, rest_n))
+    return nodes.where(rest_n >= min_labelled).select("host", "node", F.when(weakest >= block_from, "block").otherwise("allow").alias("learned"))
+
+
 def filter_urls(
     df: DataFrame,
     rules: dict[str, str],
@@ -50,9 +77,11 @@ def filter_urls(
     urls that rules decide also label the path templates of their host: paths with item
     segments replaced by ``*``.  Each template is a leaf of the host's tree.  Sibling leaves
     whose blocked share is within two standard errors of their branch's are merged into the
-    branch.  A leaf's share is smoothed towards its branch's, and a url without a rule is
-    blocked if at least ``min_labelled`` labelled urls give a smoothed share of ``block_from``.
-    Without such evidence it is allowed, as are null urls and urls without ``://``.
+    branch.  A leaf's share is smoothed towards its branch's, and with at least
+    ``min_labelled`` labelled urls it judges the urls of its template that no rule fits: they
+    are blocked from a share of ``block_from``.  Other urls without a rule are judged by the
+    nearest branch above them, at last the whole host, that ``branch_verdicts`` has a verdict
+    for.  Without such evidence a url is allowed, as are null urls and urls without ``://``.
     """
     rows = df.select(id_col, url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
     rows = rows.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
@@ -71,8 +100,15 @@ def filter_urls(
     alike = F.abs(F.col("bad") / F.col("n") - pooled) <= 2 * error
     n, bad = F.when(alike, F.col("branch_n")).otherwise(F.col("n")), F.when(alike, F.col("branch_bad")).otherwise(F.col("bad"))
     share = (bad + smoothing * pooled) / (n + smoothing)
-    blocked = leaves.where((n >= min_labelled) & (share >= block_from)).select("host", "template", F.lit("block").alias("learned"))
+    learned = F.when(share >= block_from, "block").otherwise("allow").alias("learned")
+    own = leaves.where(n >= min_labelled).select("host", "template", F.lit(None).cast("int").alias("depth"), learned)
+
+    above = rows.where("decided is null").select("host", "template").distinct().select("host", "template", F.inline(branches_above("template")))
+    above = above.join(branch_verdicts(leaves, min_labelled, smoothing, block_from), ["host", "node"])
+    # A template's own verdict comes before that of any branch.
+    nearest = F.max_by("learned", F.coalesce("depth", F.lit(1 << 30))).alias("learned")
+    found = own.union(above.select("host", "template", "depth", "learned")).groupBy("host", "template").agg(nearest)
 
-    judged = rows.join(blocked, ["host", "template"], "left")
+    judged = rows.join(found.where("learned = 'block'"), ["host", "template"], "left")
     verdict = F.coalesce("decided", "learned", F.lit("allow")).alias("verdict")
     return judged.select(id_col, "host", "path", "rule", "template", verdict)

@@ -99,6 +99,27 @@ def test_url_rules_and_learned_templates(spark):
     assert (rows[18].rule, rows[18].verdict, rows[19].verdict) == (None, "block", "allow")
 
 
+def test_urls_without_a_labelled_template_follow_their_nearest_branch(spark):
+    """Invented hosts: blocked sections condemn their siblings only where more than one is blocked."""
+    rules = {"bad.com/a/": "block", "bad.com/b/": "block", "one.com/de/": "block", "mix.com/a/": "block", "mix.com/b/": "block", "mix.com/ok/": "allow"}
+    urls = [f"http://{host}/{part}/page{i}" for host, parts in (("bad.com", "ab"), ("one.com", ["de"]), ("mix.com", "ab")) for part in parts for i in range(6)]
+    urls += [f"http://mix.com/ok/{part}/{i}" for part in "pq" for i in range(9)]
+    asked = {
+        "http://bad.com/c/new": "block",
+        "http://bad.com/a": "block",
+        "http://bad.com/": "block",
+        "http://one.com/en/new": "allow",
+        "http://one.com/de": "block",
+        "http://one.com/": "allow",
+        "http://mix.com/c/new": "allow",
+        "http://other.com/c/new": "allow",
+    }
+    rows = filter_urls(spark.createDataFrame(list(enumerate([*urls, *asked])), "page_id int, url string"), rules).collect()
+    found = {r.page_id: (r.rule, r.verdict) for r in rows}
+    assert len(rows) == len(found) == len(urls) + len(asked)
+    assert [found[len(urls) + i] for i in range(len(asked))] == [(None, v) for v in asked.values()]
+
+
 def test_top_vectors_equal_a_full_sort(spark):
     pick = np.random.default_rng(1)
     vectors = pick.integers(-3, 4, (300, 8)).tolist() + [[2**40] * 8, [1, 2]]
