@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.llm.arrow_text import map_batches, raw_texts, slices
@@ -17,6 +17,8 @@ from matchlake.llm.storage import store
 SEED = 42
 LEAF = 64
 ROWS_AT_ONCE = 1 << 18
+# Different fingerprints of one shard key that one task compares.
+CROWDED = 1 << 15
 
 
 def fingerprint_of(texts: list[bytes], shingle_words: int) -> np.ndarray:
@@ -136,9 +138,13 @@ def linked(keys: np.ndarray, prints: np.ndarray, most: int) -> tuple[np.ndarray,
         close = at[np.bitwise_count(prints[at] ^ prints[at + step]) <= most]
         pairs.append((close, close + step))
     for start, size in zip(edges[:-1][sizes > LEAF], sizes[sizes > LEAF]):
-        root = np.arange(size)
+        root, held, waiting = np.arange(size), [], 0
         for a, b in tree_pairs(prints[start : start + size], most):
-            root = roots(size, [(np.arange(size), root), (a, b)])
+            held.append((a, b))
+            waiting += len(a)
+            if waiting > ROWS_AT_ONCE:
+                root, held, waiting = roots(size, [(np.arange(size), root), *held]), [], 0
+        root = roots(size, [(np.arange(size), root), *held])
         pairs.append((np.arange(size) + start, root + start))
     root = roots(len(keys), pairs)
     moved = np.flatnonzero(root != np.arange(len(keys)))
@@ -168,12 +174,52 @@ def bands(column: str, most: int) -> list:
     return keys
 
 
+def bounded_shards(shards: DataFrame, most: int) -> DataFrame:
+    """``shards`` (fingerprint, key) with crowded keys split, so that one task can take each key.
+
+    Two fingerprints of a key that differ in at most ``most`` bits still share one.  A crowded
+    key is cut by distance to one of its fingerprints, and the ring just outside the cut goes
+    to both sides.  Where so many lie in the ring that cutting saves no work, the key is dealt
+    into blocks, and each pair of blocks gets a key.
+    """
+    ready = []
+    while True:
+        vantage = F.min_by("fingerprint", F.xxhash64("key", "fingerprint")).alias("vantage")
+        crowded = store(shards.groupBy("key").agg(F.count("*").alias("n"), vantage).where(F.col("n") > CROWDED), "crowded-keys")
+        if crowded.isEmpty():
+            break
+        # There is at most one crowded key to CROWDED rows, so they can be broadcast.
+        ready.append(shards.join(F.broadcast(crowded), "key", "left_anti").select("fingerprint", "key"))
+        away = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("vantage"))).alias("away")
+        rows = shards.join(F.broadcast(crowded), "key").select("fingerprint", "key", "n", away)
+
+        rings = rows.groupBy("key", "n", "away").agg(F.count("*").alias("here"))
+        within = lambda more: F.sum("here").over(Window.partitionBy("key").orderBy("away").rangeBetween(Window.unboundedPreceding, more))
+        sides = rings.select("key", "n", F.col("away").alias("cut"), within(most).alias("inner"), (F.col("n") - within(0)).alias("outer"))
+        larger = F.greatest("inner", "outer")
+        saves = (F.col("inner") + F.col("outer")) * larger.cast("double") < 0.9 * F.col("n") * F.col("n").cast("double")
+        cuts = sides.groupBy("key").agg(F.min_by(F.struct("cut", saves.alias("saves")), F.struct(larger, "cut")).alias("best"))
+        rows = store(rows.join(F.broadcast(cuts.select("key", "best.*")), "key"), "crowded-shards")
+
+        blocks = F.ceil(2 * F.col("n") / CROWDED) + 1
+        own = F.pmod(F.xxhash64("fingerprint"), blocks)
+        pairs = F.transform(F.sequence(F.lit(0).cast("bigint"), blocks - 1), lambda other: F.xxhash64("key", F.least(own, other), F.greatest(own, other)))
+        ready.append(rows.where("not saves").select("fingerprint", F.explode(pairs).alias("key")))
+        inner = F.when(F.col("away") <= F.col("cut") + most, F.xxhash64("key", F.lit(0)))
+        outer = F.when(F.col("away") > F.col("cut"), F.xxhash64("key", F.lit(1)))
+        shards = rows.where("saves").select("fingerprint", F.explode(F.array_compact(F.array(inner, outer))).alias("key"))
+    for part in ready:
+        shards = shards.union(part)
+    return shards
+
+
 def near_duplicates(df: DataFrame, shingle_words: int = 3, max_bits: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: ``id_col``, fingerprint and component_id.
 
     Fingerprints at most ``max_bits`` (up to 7) bits apart are linked, and component_id is the
     smallest id that links reach.  Equal fingerprints are compared once, and each shard
     passes on a tree of links instead of all its pairs, so large groups of copies stay cheap.
+    Shards with very many fingerprints are split, without losing a link.
     Rows with a null id are linked too, but never name a component unless all its ids are null.
     """
     rows = store(fingerprints(df, shingle_words, id_col, text_col), "fingerprints")
@@ -198,6 +244,7 @@ def near_duplicates(df: DataFrame, shingle_words: int = 3, max_bits: int = 3, id
             yield found(keys, prints)
 
     shards = first.select("fingerprint", F.explode(F.array(*bands("fingerprint", max_bits))).alias("key"))
+    shards = bounded_shards(shards, max_bits)
     edges = map_batches(shards.repartition("key").sortWithinPartitions("key"), links, "a bigint, b bigint")
     linked_prints = connected_components(edges).withColumnRenamed("node", "fingerprint")
     groups = first.join(linked_prints, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))

@@ -7,9 +7,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from matchlake.llm import simhash
 from matchlake.llm.repetition import drop_repetitive, repetition_report
 from matchlake.llm.shards import stratified_shards
 from matchlake.llm.simhash import drop_near_duplicates, near_duplicates, tree_pairs
@@ -87,6 +89,28 @@ def test_vantage_point_tree_finds_every_close_pair():
     assert found == {(i, j) for i, j in zip(*map(np.ndarray.tolist, np.nonzero(close))) if i < j}
 
 
+@pytest.mark.parametrize("spread", [64, 12])
+def test_crowded_shards_are_split_without_losing_a_pair(spark, monkeypatch, spread):
+    """Fingerprints that differ anywhere are cut by distance; those that differ in few bits go into blocks."""
+    monkeypatch.setattr(simhash, "CROWDED", 300)
+    prints = np.random.default_rng(3).integers(0, 2**spread, 1500, dtype=np.uint64)
+    flipped = prints[:500] ^ np.uint64(0b1011)
+    prints = np.unique(np.concatenate([prints, flipped])).view(np.int64)
+    shards = spark.createDataFrame([(p, 7) for p in prints.tolist()] + [(1, 8), (2, 8)], "fingerprint bigint, key bigint")
+    groups = {}
+    for row in simhash.bounded_shards(shards, 3).collect():
+        groups.setdefault(row.key, set()).add(row.fingerprint)
+    assert groups.pop(8) == {1, 2}
+    assert len(groups) > 1 and max(map(len, groups.values())) <= 400
+    found = set()
+    for group in groups.values():
+        own = np.array(sorted(group), np.int64)
+        i, j = np.nonzero(np.bitwise_count((own[:, None] ^ own).view(np.uint64)) <= 3)
+        found |= set(zip(own[i].tolist(), own[j].tolist()))
+    i, j = np.nonzero(np.bitwise_count((prints[:, None] ^ prints).view(np.uint64)) <= 3)
+    assert found == set(zip(prints[i].tolist(), prints[j].tolist()))
+
+
 def test_url_rules_and_learned_templates(spark):
     rules = {"net/": "block", "a.net/en/": "allow", "org/fr/": "allow", "shop.com/sale/1": "block"}
     urls = ["https://X.a.net/en/1?q", "http://a.net/de#t", "http://ba.net/en/1", "https://b.org/fr/x", "https://b.org/en/x", "no url", None, "ftp://a.net", "x://Ä.net/"]
