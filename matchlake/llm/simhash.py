@@ -254,10 +254,14 @@ def near_duplicates(df: DataFrame, shingle_words: int = 3, max_bits: int = 3, id
 
 
 def drop_near_duplicates(df: DataFrame, shingle_words: int = 3, max_bits: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``df`` with one document of each group: the one with the smallest id.
+    """``df`` with exactly one row of each group: the one with the smallest id.
 
-    Rows with a null id stay, as do repeated rows of a kept id.
+    Of rows that share this id the first one stays, and a row with a null id stays only
+    where its group has no other.
     """
-    found = near_duplicates(df, shingle_words, max_bits, id_col, text_col)
-    copies = store(found.where(F.col(id_col) != F.col("component_id")).select(id_col), "copies")
-    return df.join(copies, id_col, "left_anti").select(df.columns)
+    # Stored, so that the numbers are the same in every read.
+    rows = store(df.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    place = F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), F.col("_row").alias("row"))
+    found = near_duplicates(rows.select(place.alias("place"), text_col), shingle_words, max_bits, "place", text_col)
+    copies = store(found.where("place.row <> component_id.row").select(F.col("place.row").alias("_row")), "copies")
+    return rows.join(copies, "_row", "left_anti").select(df.columns)

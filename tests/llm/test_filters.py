@@ -71,6 +71,14 @@ def test_near_duplicates_equal_all_pairs(documents, texts, nothing):
     assert near_duplicates(nothing).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    """Invented texts under missing and repeated ids."""
+    one, two, three = (" ".join(f"{w}{i * i % 97}" for i in range(80)) for w in ("oak", "elm", "fir"))
+    rows = [(None, one), (None, one), (5, one), (5, one), (7, one), (None, two), (None, two), (5, three)]
+    left = drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in left) == sorted([(5, one), (0, two), (5, three)])
+
+
 def test_chains_of_close_fingerprints_are_one_group(spark):
     """A chain of invented edges, far longer than any number of rounds, ends in one component."""
     from matchlake.llm.components import connected_components
