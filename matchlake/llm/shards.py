@@ -14,6 +14,7 @@ def stratified_shards(df: DataFrame, shards: int, seed: int = 17, id_col: str =
     Rows of a source are shuffled by a seeded hash and ranked; the fraction of the source
     that a row's rank stands for then orders the rows of all sources together.  Cutting
     that order evenly gives every shard its share of each source, to within two rows.
+    Each source starts at a seeded offset of its own, which spreads small sources over all shards.
 
     Columns: ``id_col``, ``source_col``, size (UTF-8 bytes of the text plus 16), text_crc32,
     shard and slot (its place in the shard).  A null text counts as empty, null sources
@@ -28,7 +29,8 @@ def stratified_shards(df: DataFrame, shards: int, seed: int = 17, id_col: str =
     # One source may hold most rows: it is ranked in buckets of the shuffled order.
     rows = rows.withColumn("_source", F.xxhash64(source_col))
     rows = ranked(rows, ["_source"], even_bucket(F.col("_order"), buckets), ["_order", id_col])
-    share = (F.col("_rank") + 0.5) / F.col("_total")
+    offset = F.xxhash64(F.lit(seed), "_source") / F.lit(2.0**64) + 0.5
+    share = (F.col("_rank") + offset) / F.col("_total")
     rows = rows.withColumn("_share", share).drop("_rank", "_total")
     rows = ranked(rows, [], F.floor(F.col("_share") * buckets), ["_share", "_source", "_order", id_col])
     rows = rows.withColumn("shard", F.expr(f"_rank * {int(shards)} div _total"))

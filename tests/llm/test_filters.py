@@ -179,3 +179,10 @@ def test_shards_share_every_source(documents, texts, nothing):
         parts = Counter(r.shard for r in rows if r.source == source)
         assert all(abs(parts[s] - n / 7) <= 2 for s in range(7))
     assert stratified_shards(nothing, 7).count() == 0
+
+
+def test_small_sources_spread_over_all_shards(spark):
+    source = F.when(F.col("id") < 1000, F.concat(F.lit("site"), "id")).otherwise("large")
+    df = spark.range(2000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"), source.alias("source"))
+    small = Counter(r.shard for r in stratified_shards(df, 10).where("source <> 'large'").collect())
+    assert set(small) == set(range(10)) and max(small.values()) <= 150 and min(small.values()) >= 50
