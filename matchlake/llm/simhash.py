@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from matchlake.llm.arrow_text import map_batches, raw_texts, slices
 from matchlake.llm.components import connected_components
-from matchlake.llm.storage import store
+from matchlake.llm.storage import store, temporary_tables
 
 SEED = 42
 LEAF = 64
@@ -254,14 +254,21 @@ def near_duplicates(df: DataFrame, shingle_words: int = 3, max_bits: int = 3, id
 
 
 def drop_near_duplicates(df: DataFrame, shingle_words: int = 3, max_bits: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``df`` with exactly one row of each group: the one with the smallest id.
+    """``df`` with exactly one row of each group: one with the smallest id.
 
-    Of rows that share this id the first one stays, and a row with a null id stays only
-    where its group has no other.
+    Of different texts that share this id the one with the smallest hash stays, and a row
+    with a null id stays only where its group has no other.  ``df`` is read three times, so
+    it should be a stored table.
     """
-    # Stored, so that the numbers are the same in every read.
-    rows = store(df.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    place = F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), F.col("_row").alias("row"))
-    found = near_duplicates(rows.select(place.alias("place"), text_col), shingle_words, max_bits, "place", text_col)
-    copies = store(found.where("place.row <> component_id.row").select(F.col("place.row").alias("_row")), "copies")
-    return rows.join(copies, "_row", "left_anti").select(df.columns)
+    spark, text = df.sparkSession, F.col(f"`{text_col}`")
+    # Rows that share id and text are copies of each other, whatever else they hold.
+    place = F.struct(F.col(f"`{id_col}`").isNull().alias("missing"), F.col(f"`{id_col}`").alias("id"), F.xxhash64(text).alias("hash"), F.hash(text).alias("check"))
+    with temporary_tables(spark):
+        found = near_duplicates(df.select(place.alias("place"), text.alias("text")), shingle_words, max_bits, "place", "text")
+        counted = found.groupBy("place").agg(F.min("component_id").alias("first"), F.count("*").alias("n"))
+        copies = counted.select("place", (F.col("place") == F.col("first")).alias("stays"), "n").where("n > 1 or not stays")
+        copies = store(copies, "copies", keep=True)
+    rows = df.select(place.alias("place"), F.struct(*(F.col(f"`{c}`") for c in df.columns)).alias("row"))
+    single = rows.join(copies, "place", "left_anti")
+    repeated = rows.join(copies.where("stays"), "place", "left_semi").dropDuplicates(["place"])
+    return single.union(repeated).select("row.*")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import corpus_pipeline
 
@@ -26,5 +28,10 @@ def test_each_decision_takes_effect(spark, tmp_path):
     assert sorted(seen[1]) == sorted(seen[2]) == [0, 1, 2, 3, 4, 5, 8, 9]
     assert [seen[2][i] for i in range(6)] == clean
     assert passage in seen[2][8] and passage not in seen[2][9] and texts[9].startswith(seen[2][9][:200])
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(folder.iterdir())
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} == {0, 1, 2, 3, 4, 5, 8, 9}
+    # Of the first three stages only the outputs are left.
+    left = [path.name.rsplit("-", 1)[0] for path in set(folder.iterdir()) - before]
+    assert sorted(left) == ["near-duplicates", "pieces", "quality-rules", "repeated-passages"]

@@ -75,8 +75,10 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     """Invented texts under missing and repeated ids."""
     one, two, three = (" ".join(f"{w}{i * i % 97}" for i in range(80)) for w in ("oak", "elm", "fir"))
     rows = [(None, one), (None, one), (5, one), (5, one), (7, one), (None, two), (None, two), (5, three)]
-    left = drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)).collect()
+    df = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3).withColumns({c: F.lit(c) for c in ("_row", "row", "place", "n")})
+    left = drop_near_duplicates(df.checkpoint()).collect()
     assert sorted((r.doc_id or 0, r.text) for r in left) == sorted([(5, one), (0, two), (5, three)])
+    assert all(r[c] == c for r in left for c in ("_row", "row", "place", "n"))
 
 
 def test_chains_of_close_fingerprints_are_one_group(spark):
