@@ -13,7 +13,7 @@ from matchlake.llm.long_repeats import without_long_repeats
 from matchlake.llm.queries import REPEAT_BYTES, packed_documents
 from matchlake.llm.repetition import drop_repetitive
 from matchlake.llm.simhash import drop_near_duplicates
-from matchlake.llm.storage import store
+from matchlake.llm.storage import store, temporary_tables
 from matchlake.sources.tables import read_table
 
 
@@ -46,8 +46,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the documents table; what each returns is stored before the next reads it."""
+    """All stages over the documents table; what each returns is stored before the next reads it.
+
+    The tables a stage writes on its way are deleted once its output is stored.
+    """
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES[:-1]:
-        docs = store(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        with temporary_tables(spark):
+            docs = store(stage(spark, docs, data_dir), name.replace(" ", "-"), keep=True)
     return STAGES[-1][1](spark, docs, data_dir)
