@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from matchlake.llm import packing as packing_operators
 from matchlake.llm.graph_search import nearest_by_graph
-from matchlake.llm.hard_negatives import hard_negatives
 from matchlake.llm.long_repeats import remove_long_repeats
 from matchlake.llm.repetition import repetition_report
 from matchlake.llm.shards import stratified_shards
@@ -25,7 +24,6 @@ from matchlake.llm.token_files import read_token_files, write_token_files
 from matchlake.llm.trie_bpe import encode_and_decode
 from matchlake.llm.url_filter import filter_urls
 from matchlake.llm.vector_search import exact_top_k
-from matchlake.llm.whitening import whiten
 from matchlake.session import ensure_checkpoint_dir
 from matchlake.sources.tables import read_table
 
@@ -119,26 +117,12 @@ def finite_vectors(table: DataFrame) -> DataFrame:
     return table.where(F.col("embedding").isNotNull() & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
 
 
-def whole_numbers(scale: int, offset: int = 0) -> Column:
-    """The embedding in whole steps of 1 / ``scale``, moved up by ``offset``."""
-    return F.transform("embedding", lambda x: F.floor(scale * x.cast("double")) + offset).alias("vector")
-
-
-def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All embeddings on their eight leading principal components, at unit variance."""
-    table = finite_vectors(read_table(spark, data_dir, "embeddings"))
-    return whiten(table.select("vec_id", whole_numbers(1024, 100_000)), components=8)
+def whole_numbers(scale: int) -> Column:
+    """The embedding in whole steps of 1 / ``scale``."""
+    return F.transform("embedding", lambda x: F.floor(scale * x.cast("double"))).alias("vector")
 
 
 def graph_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest vectors of every fiftieth embedding by cosine, found through neighbour graphs."""
     table = read_table(spark, data_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
     return nearest_by_graph(table.where("vec_id % 50 = 0"), table, NEIGHBOURS)
-
-
-def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hard negatives of every hundredth embedding.  Every seventh row gets the next label, as a share of wrong ones."""
-    table = finite_vectors(read_table(spark, data_dir, "embeddings"))
-    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label")
-    rows = table.select("vec_id", label, whole_numbers(256))
-    return hard_negatives(rows.where("vec_id % 100 = 0"), rows, positives=5, negatives=5, least_percent=80)
