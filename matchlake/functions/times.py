@@ -24,8 +24,8 @@ def parse_iso_timestamp(c: Column) -> Column:
         F.length(zone) == 6,
         sign * (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int")),
     ).otherwise(F.lit(0))
-    local = F.when(text.rlike(ISO_DATETIME_PATTERN), wall.try_cast("timestamp_ntz"))
-    return F.timestamp_add("MINUTE", -offset_minutes, local)
+    # Other text gives an empty match, which is no timestamp.
+    return F.timestamp_add("MINUTE", -offset_minutes, wall.try_cast("timestamp_ntz"))
 
 
 def iso_is_valid(c: Column) -> Column:

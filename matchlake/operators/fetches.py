@@ -46,7 +46,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
 def chosen_responses(classified: DataFrame) -> DataFrame:
     """The usable response of each league-season: latest ``requestedAt``, then greatest ``requestId``.
 
-    One row per league-season with ``requestId`` and ``elements``; a grouped
+    One row per league-season with ``requestedAt``, ``requestId`` and ``elements``; a grouped
     ``max`` that is combined map-side.
     """
     best = (
@@ -54,16 +54,20 @@ def chosen_responses(classified: DataFrame) -> DataFrame:
         .groupBy(*SEASON_KEYS)
         .agg(F.max(F.struct("requestedAt", "requestId", "elements")).alias("best"))
     )
-    return best.select(*SEASON_KEYS, F.col("best.requestId").alias("requestId"), F.col("best.elements").alias("elements"))
+    return best.select(*SEASON_KEYS, "best.*")
 
 
 def raw_lines(responses: DataFrame) -> DataFrame:
-    """One raw JSON line per match of each league-season's usable response.
+    """One raw JSON line per match of each league-season's usable response."""
+    return response_lines(chosen_responses(classify_responses(responses)))
+
+
+def response_lines(chosen: DataFrame) -> DataFrame:
+    """One raw JSON line per match of the chosen responses.
 
     Columns: ``league``, ``season``, ``requestId``, ``position`` (0-based index
     in the array), ``line`` (the element as compact JSON, unknown fields kept).
     """
-    chosen = chosen_responses(classify_responses(responses))
     return chosen.select(
         F.col("leagueShortcut").alias("league"),
         F.col("leagueSeason").alias("season"),

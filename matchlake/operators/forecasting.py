@@ -48,8 +48,8 @@ def form_features(team_rows: DataFrame) -> tuple[DataFrame, list[str]]:
     return matches.where("home is not null").select("matchID", "home.leagueSeason", "home.label", "home.goals", *compared), names
 
 
-def _prepared(team_rows: DataFrame):
-    """Training and prediction rows with a ``features`` vector, from one stored feature table."""
+def _prepared(team_rows: DataFrame) -> tuple[DataFrame, DataFrame] | None:
+    """Training and prediction rows with a ``features`` vector, from one stored feature table; None without training rows."""
     from pyspark.ml.feature import Imputer, VectorAssembler
 
     data, names = form_features(team_rows)
@@ -58,6 +58,12 @@ def _prepared(team_rows: DataFrame):
     data = team_rows.sparkSession.read.schema(data.schema).parquet(path)
     train = data.where(F.col("leagueSeason") <= TRAIN_LAST_SEASON)
     test = data.where(F.col("leagueSeason") > TRAIN_LAST_SEASON)
+    if train.isEmpty():
+        return None
+    # A form that no training row has would leave the imputer without a mean.
+    known = train.agg(*(F.count(n).alias(n) for n in names)).first()
+    names = [n for n in names if known[n]] or names[:1]
+    train, test = (df.fillna(0.0, names) if not known[names[0]] else df for df in (train, test))
     imputer = Imputer(inputCols=names, outputCols=[f"{n}_i" for n in names], strategy="mean").fit(train)
     assembler = VectorAssembler(inputCols=[f"{n}_i" for n in names], outputCol="features")
     return assembler.transform(imputer.transform(train)), assembler.transform(imputer.transform(test))
@@ -67,11 +73,15 @@ def outcome_prediction(team_rows: DataFrame) -> DataFrame:
     """Home win, draw and away win probabilities of later matches from both sides' form.
 
     A multinomial logistic regression on rolling form, trained on earlier seasons.
+    Without matches in those seasons there is nothing to learn from, and no row comes back.
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.functions import vector_to_array
 
-    train, test = _prepared(team_rows)
+    prepared = _prepared(team_rows)
+    if prepared is None:
+        return team_rows.sparkSession.createDataFrame([], "matchID bigint, pHome double, pDraw double, pAway double")
+    train, test = prepared
     model = LogisticRegression(family="multinomial", regParam=0.2, maxIter=100, labelCol="label").fit(train)
     p = vector_to_array(F.col("probability"))
     predicted = model.transform(test)
@@ -85,7 +95,10 @@ def total_goals_forecast(team_rows: DataFrame) -> DataFrame:
     """Expected total goals of later matches from both sides' scoring form (Poisson regression)."""
     from pyspark.ml.regression import GeneralizedLinearRegression
 
-    train, test = _prepared(team_rows)
+    prepared = _prepared(team_rows)
+    if prepared is None:
+        return team_rows.sparkSession.createDataFrame([], "matchID bigint, expectedGoals double")
+    train, test = prepared
     model = GeneralizedLinearRegression(
         family="poisson", link="log", labelCol="goals", regParam=0.01, maxIter=50
     ).fit(train)
@@ -111,6 +124,8 @@ def team_style_clusters(team_rows: DataFrame, k: int = 4, seed: int = 7) -> Data
         F.coalesce(F.avg(F.when(~home, F.col("points"))), F.lit(0.0)).alias("awayPointsPerMatch"),
     )
     cols = ["goalsForPerMatch", "goalsAgainstPerMatch", "winShare", "drawShare", "homePointsPerMatch", "awayPointsPerMatch"]
+    if profile.isEmpty():
+        return profile.select("teamID", "leagueShortcut", "leagueSeason", F.lit(0).alias("cluster"), "matches", *cols)
     vec = VectorAssembler(inputCols=cols, outputCol="raw").transform(profile)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(scaled)

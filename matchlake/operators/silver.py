@@ -5,23 +5,21 @@ a record is paired with every official result, the pairs are measured for
 sparse columns, and one pair per match survives.  The survivor pair is the
 first goal and first result of the winning record, so the pairs never need to
 be materialised: the sparse-column profile weighs each record by its number
-of pairs instead, and the winner is picked by one partially aggregated
-``max`` per match.  Work stays linear in the number of records, and the hot
-match that is re-sent at every poll is combined map-side.
+of pairs instead, and only the winning records are cleaned.  Null counts add up, so
+they can be stored for each delivered part of the feed and summed for all of it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
 from matchlake.functions.times import parse_iso_timestamp
 from matchlake.operators.cleaning import cast_columns
 from matchlake.operators.nested import normalize_strings, quoted
-from matchlake.operators.versions import array_count, row_json
+from matchlake.operators.versions import array_count, newest_records
 from matchlake.schema import (
     FLATTENED_STRUCTS,
     GOAL_TYPE,
@@ -39,16 +37,9 @@ DROPPED_COLUMNS = ["timeZoneID"]
 def clean_records(feed: DataFrame) -> DataFrame:
     """Trim strings outside arrays, parse the three time fields, type attendance.
 
-    Keeps the 17 record columns and adds ``__json`` (the delivered row as
-    compact JSON), ``__goals`` and ``__results`` (element counts) for ranking.
+    Other columns than the 17 record columns stay as they are.
     """
-    keyed = feed.select(
-        *[F.col(quoted(c)) for c in MATCH_COLUMNS],
-        row_json().alias("__json"),
-        array_count(F.col("goals")).alias("__goals"),
-        array_count(F.col("matchResults")).alias("__results"),
-    )
-    cleaned = normalize_strings(keyed, columns=MATCH_COLUMNS)
+    cleaned = normalize_strings(feed, columns=MATCH_COLUMNS)
     cleaned = cleaned.withColumns(
         {c: parse_iso_timestamp(F.col(c)) for c in TIMESTAMP_TEXT_COLUMNS}
     )
@@ -76,106 +67,66 @@ def paired_layout() -> list[tuple[str, str, str | None]]:
     return out
 
 
-def _paired(cleaned: DataFrame) -> DataFrame:
-    return cleaned.where((F.col("__goals") > 0) & (F.col("__results") > 0))
+def _paired() -> Column:
+    """Whether a record has goals and results to pair."""
+    return (array_count(F.col("goals")) > 0) & (array_count(F.col("matchResults")) > 0)
 
 
-def paired_null_profile(cleaned: DataFrame) -> DataFrame:
-    """Null fraction of every column of the goal x result pairs, without building them.
+def paired_null_counts(cleaned: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Nulls in every column of the goal x result pairs, without building them, for each ``by``.
 
     A record with g goals and r results stands for g*r pairs: a null scalar
     counts g*r times, a goal whose field is null counts r times, a result whose
-    field is null g times.  Each record is turned into weighted items (one for
-    its scalars, one per goal, one per result) and a single aggregate, combined
-    map-side, sums the weights of null fields.  Output: ``ord``, ``column``,
-    ``nulls``, ``total``, ``nullFraction`` (null with no pairs), in layout order.
+    field is null g times.  Columns: ``by``, ``ord`` (place in the layout), ``column``,
+    ``nulls`` and ``total``.  The counts of several parts of a feed add up to those of the whole.
     """
-    rows = _paired(cleaned)
-    weight = (F.col("__goals") * F.col("__results")).cast("bigint")
+    goals, results = F.size("goals").cast("bigint"), F.size("matchResults").cast("bigint")
     layout = paired_layout()
-    scalar_names = [(n, s, f) for n, s, f in layout if s not in ("goals", "matchResults")]
-    scalars = F.struct(
-        *[
-            (F.col(quoted(s)) if f is None else F.col(quoted(s)).getField(f)).alias(n)
-            for n, s, f in scalar_names
-        ]
-    )
-    goal_type = cleaned.schema["goals"].dataType.elementType
-    result_type = cleaned.schema["matchResults"].dataType.elementType
-
-    def item(kind: int, w, scalar=None, goal=None, result=None):
-        return F.struct(
-            F.lit(kind).alias("kind"),
-            w.alias("w"),
-            (scalar if scalar is not None else F.lit(None).cast(scalars_type)).alias("s"),
-            (goal if goal is not None else F.lit(None).cast(goal_type)).alias("g"),
-            (result if result is not None else F.lit(None).cast(result_type)).alias("r"),
-        )
-
-    scalars_type = rows.select(scalars.alias("x")).schema["x"].dataType
-    results_w = F.col("__results").cast("bigint")
-    goals_w = F.col("__goals").cast("bigint")
-    items = F.concat(
-        F.array(item(0, weight, scalar=scalars)),
-        F.transform("goals", lambda g: item(1, results_w, goal=g)),
-        F.transform("matchResults", lambda r: item(2, goals_w, result=r)),
-    )
-    exploded = rows.select(F.explode(items).alias("i"))
-    w = F.col("i.w")
-    aggs = [F.coalesce(F.sum(F.when(F.col("i.kind") == 0, w)), F.lit(0)).alias("__total")]
-    for k, (name, source, field) in enumerate(layout):
-        if source == "goals":
-            kind, v = 1, F.col("i.g").getField(field)
-        elif source == "matchResults":
-            kind, v = 2, F.col("i.r").getField(field)
-        else:
-            kind, v = 0, F.col("i.s").getField(name)
-        counted = (F.col("i.kind") == kind) & v.isNull()
-        aggs.append(F.coalesce(F.sum(F.when(counted, w)), F.lit(0)).alias(f"__n{k}"))
-    wide = exploded.agg(*aggs)
-    stack = ", ".join(f"{k}, '{n}', `__n{k}`" for k, (n, _, _) in enumerate(layout))
-    long = wide.selectExpr("__total", f"stack({len(layout)}, {stack}) AS (ord, column, nulls)")
-    return long.select(
-        "ord",
-        "column",
-        F.col("nulls").cast("bigint").alias("nulls"),
-        F.col("__total").cast("bigint").alias("total"),
-        F.try_divide(F.col("nulls").cast("double"), F.col("__total").cast("double")).alias("nullFraction"),
-    )
+    scalars = [(F.col(quoted(s)) if f is None else F.col(quoted(s)).getField(f)).isNull().alias(n) for n, s, f in layout if s not in ("goals", "matchResults")]
+    # The first goal stands beside the first result, and so on; the scalars count beside the first ones.
+    rows = cleaned.where(_paired()).select(*by, goals.alias("__goals"), results.alias("__results"), *scalars, F.posexplode(F.arrays_zip("goals", "matchResults")).alias("__at", "__pair"))
+    weights = {
+        "goals": F.when(F.col("__at") < F.col("__goals"), F.col("__results")),
+        "matchResults": F.when(F.col("__at") < F.col("__results"), F.col("__goals")),
+    }
+    pairs = F.when(F.col("__at") == 0, F.col("__goals") * F.col("__results"))
+    nulls = []
+    for name, source, field in layout:
+        missing = F.col("__pair").getField(source).getField(field).isNull() if source in weights else F.col(name)
+        nulls.append(F.coalesce(F.sum(F.when(missing, weights.get(source, pairs))), F.lit(0)).alias(name))
+    wide = rows.groupBy(*by).agg(F.coalesce(F.sum(pairs), F.lit(0)).alias("__total"), *nulls)
+    stack = ", ".join(f"{k}, '{n}', `{n}`" for k, (n, _, _) in enumerate(layout))
+    return wide.selectExpr(*by, f"stack({len(layout)}, {stack}) AS (ord, column, nulls)", "__total AS total")
+
+
+def sparse_from_counts(counts: DataFrame, threshold: float = SPARSE_THRESHOLD) -> DataFrame:
+    """Per paired column, from null counts of any parts: ``column``, ``nullFraction``, ``dropped`` (strictly above threshold)."""
+    summed = counts.groupBy("ord", "column").agg(F.sum("nulls").cast("double").alias("nulls"), F.sum("total").cast("double").alias("total"))
+    fraction = F.try_divide("nulls", "total")
+    return summed.select("column", fraction.alias("nullFraction"), F.coalesce(fraction > threshold, F.lit(False)).alias("dropped"))
 
 
 def sparse_decisions(cleaned: DataFrame, threshold: float = SPARSE_THRESHOLD) -> DataFrame:
     """Per paired column: ``column``, ``nullFraction``, ``dropped`` (fraction strictly above threshold)."""
-    return paired_null_profile(cleaned).select(
-        "column",
-        "nullFraction",
-        F.coalesce(F.col("nullFraction") > threshold, F.lit(False)).alias("dropped"),
-    )
+    return sparse_from_counts(paired_null_counts(cleaned), threshold)
+
 
+def dropped_columns(decisions: DataFrame) -> list[str]:
+    """The columns that ``decisions`` (one row per column of the layout) drop."""
+    return sorted(r["column"] for r in decisions.where("dropped").select("column").collect())
 
-def pick_first_pairs(cleaned: DataFrame) -> DataFrame:
+
+def pick_first_pairs(feed: DataFrame) -> DataFrame:
     """One paired row per non-null ``matchID``: the first goal and result of its best record.
 
     Best: latest parsed ``lastUpdateDateTime`` (null loses), more goals, more
     results, greatest delivered JSON.  Rows without goals or results never take
     part.  Output follows :func:`paired_layout`.
     """
-    candidates = _paired(cleaned).where(F.col("matchID").isNotNull())
-    payload = F.struct(*[F.col(quoted(c)) for c in MATCH_COLUMNS])
-    best = candidates.groupBy("matchID").agg(
-        F.max(
-            F.struct(
-                F.col("lastUpdateDateTime").alias("u"),
-                F.col("__goals").alias("g"),
-                F.col("__results").alias("r"),
-                F.col("__json").alias("j"),
-                payload.alias("row"),
-            )
-        ).alias("best")
-    )
+    best = clean_records(newest_records(feed, _paired()))
     cols = []
     for name, source, field in paired_layout():
-        src = F.col("best.row").getField(source)
+        src = F.col(quoted(source))
         if source in ("goals", "matchResults"):
             cols.append(F.get(src, 0).getField(field).alias(name))
         elif field is None:
@@ -197,12 +148,10 @@ def silver_matches(
     first (one aggregate job) with ``threshold``, sparing ``protect``.  Rows
     whose ``matchID`` or kick-off is null are removed after the dedup.
     """
-    cleaned = clean_records(feed)
     if sparse is None:
-        keep = set(protect)
-        rows = sparse_decisions(cleaned, threshold).where("dropped").select("column").collect()
-        sparse = [r["column"] for r in rows if r["column"] not in keep]
-    picked = pick_first_pairs(cleaned)
+        sparse = dropped_columns(sparse_decisions(clean_records(feed), threshold))
+    sparse = [c for c in sparse if c not in set(protect)]
+    picked = pick_first_pairs(feed)
     valid = picked.where(F.col("matchID").isNotNull() & F.col("matchDateTimeUTC").isNotNull())
     return valid.drop(*sparse)
 
@@ -211,7 +160,7 @@ def paired_rows(feed: DataFrame) -> DataFrame:
     """The materialised goal x result pairs (for inspection and tests; silver never builds them)."""
     from matchlake.operators.nested import explode_flatten, flatten_structs
 
-    cleaned = clean_records(feed).drop("__json", "__goals", "__results", *DROPPED_COLUMNS)
+    cleaned = clean_records(feed).drop(*DROPPED_COLUMNS)
     flat = flatten_structs(cleaned, FLATTENED_STRUCTS)
     flat = explode_flatten(flat, "goals", "goal")
     flat = explode_flatten(flat, "matchResults", "result")

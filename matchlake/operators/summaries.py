@@ -26,9 +26,9 @@ def team_season_summary(team_rows: DataFrame, keys: Sequence[str] = ("teamID", "
     return team_rows.groupBy(*keys).agg(*_outcome_counts())
 
 
-def league_season_summary(team_rows: DataFrame) -> DataFrame:
-    """Per league, season and team: matches, results, points and goals."""
-    return team_rows.groupBy("leagueShortcut", "leagueSeason", "teamID").agg(
+def league_season_summary(team_rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per league, season and team (and ``by``): matches, results, points and goals."""
+    return team_rows.groupBy(*by, "leagueShortcut", "leagueSeason", "teamID").agg(
         *_outcome_counts(),
         F.sum("goalsFor").cast("bigint").alias("goalsFor"),
         F.sum("goalsAgainst").cast("bigint").alias("goalsAgainst"),

@@ -2,18 +2,17 @@
 
 The feed delivers a match many times: exact repeats, later versions with more
 goals or a corrected score, and a live match re-sent at every poll that can hold
-a large share of all rows.  The survivor of a match is chosen by one grouped
-``max`` over a struct whose fields, in order, are the tie-break rules:
+a large share of all rows.  The survivor of a match is the greatest version by these rules, in order:
 
 1. the kick-off text must parse (rows that fail never compete);
 2. latest ``lastUpdateDateTime`` (unparsable counts oldest);
 3. more ``goals`` elements, then more ``matchResults`` elements;
 4. greatest compact JSON of the delivered row (binary order).
 
-Because ``max`` is associative, Spark aggregates partially on the map side
-before the shuffle, so the hot match collapses to one row per input partition
-and never lands whole in one task.  The same aggregate runs unchanged in
-Structured Streaming, where it gives the same survivor whatever the batches.
+Batch queries find the best rank of each match first, on the few narrow columns it needs,
+and fetch the full record only for the winners (:func:`newest_records`).  Both steps combine
+on the map side, so the hot match never lands whole in one task.  Streams take one ``max``
+over rank and record, which gives the same survivor whatever the batches.
 """
 
 from __future__ import annotations
@@ -52,25 +51,40 @@ def version_rank_key(updated: Column | None = None) -> list[Column]:
     ]
 
 
+def newest_records(feed: DataFrame, competes: Column) -> DataFrame:
+    """The newest record of each non-null ``matchID`` among the rows where ``competes`` holds.
+
+    The 17 record columns as delivered, plus ``lastUpdate`` (parsed version time, null if
+    unparsable).  ``feed`` is read twice: for the ranks, and for the records that reach the best
+    rank of their match.  JSON is only built where several records reach it.
+    """
+    updated = parse_iso_timestamp(F.col("lastUpdateDateTime"))
+    ranks = {
+        "rankDated": updated.isNotNull(),
+        "rankUpdated": F.coalesce(updated, F.lit("0001-01-01").cast("timestamp_ntz")),
+        "rankGoals": array_count(F.col("goals")),
+        "rankResults": array_count(F.col("matchResults")),
+    }
+    rows = feed.where(F.col("matchID").isNotNull() & competes)
+    counted = rows.select("matchID", *(c.alias(n) for n, c in ranks.items())).groupBy("matchID", *ranks).agg(F.count("*").alias("n"))
+    top = counted.groupBy("matchID").agg(F.max(F.struct(*ranks, "n")).alias("top"))
+    top = top.select(F.col("matchID").alias("topID"), F.struct(*(F.col(f"top.{n}") for n in ranks)).alias("topRank"), (F.col("top.n") > 1).alias("tied"))
+    record = F.struct(*(F.col(quoted(c)) for c in MATCH_COLUMNS)).alias("record")
+    rank = F.struct(*(c.alias(n) for n, c in ranks.items()))
+    reached = rows.select("matchID", rank.alias("rank"), record).join(top, (F.col("matchID") == F.col("topID")) & (F.col("rank") == F.col("topRank")))
+    text = F.when(F.col("tied"), F.to_json("record", {"ignoreNullFields": "false"}))
+    best = reached.groupBy("matchID").agg(F.max(F.struct(text.alias("text"), "record", "rank")).alias("best"))
+    return best.select("best.record.*", F.when(F.col("best.rank.rankDated"), F.col("best.rank.rankUpdated")).alias("lastUpdate"))
+
+
 def survivors(feed: DataFrame) -> DataFrame:
-    """One row per non-null ``matchID``: its newest valid version.
+    """One row per non-null ``matchID``: its newest version with a valid kick-off.
 
     Output: the 17 record columns as delivered, plus ``kickoff`` (parsed UTC
     kick-off) and ``lastUpdate`` (parsed version time, null if unparsable).
     """
     kickoff = parse_iso_timestamp(F.col("matchDateTimeUTC"))
-    candidates = feed.where(F.col("matchID").isNotNull()).withColumn("kickoff", kickoff).where(
-        F.col("kickoff").isNotNull()
-    )
-    payload = F.struct(*[F.col(quoted(c)) for c in MATCH_COLUMNS], F.col("kickoff"))
-    best = candidates.groupBy("matchID").agg(
-        F.max(F.struct(*version_rank_key(), payload.alias("row"))).alias("best")
-    )
-    return best.select(
-        *[F.col("best.row").getField(c).alias(c) for c in MATCH_COLUMNS],
-        F.col("best.row.kickoff").alias("kickoff"),
-        F.col("best.rankUpdated").alias("lastUpdate"),
-    )
+    return newest_records(feed, kickoff.isNotNull()).select(*MATCH_COLUMNS, kickoff.alias("kickoff"), "lastUpdate")
 
 
 def result_of_type(results: Column, result_type: int) -> Column:

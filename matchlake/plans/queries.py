@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,10 +36,10 @@ from matchlake.operators import (
     versions,
 )
 from matchlake.operators.nested import explode_flatten, explode_flatten_multi, flatten_struct, normalize_strings
-from matchlake.plans import pipeline, refresh
+from matchlake.plans import incremental, pipeline, refresh
 from matchlake.schema import FLATTENED_STRUCTS, PAIRED_ARRAYS, TEAM_SEASON_SUMMARY_COLUMNS
 from matchlake.sources import tables
-from matchlake.sources.layers import guarded_write, land_raw, read_raw
+from matchlake.sources.layers import guarded_read, guarded_write, land_raw, read_layer, read_raw
 from matchlake.streaming import league_table, live, upserts
 from matchlake.streaming.changelog import work_dir
 
@@ -81,7 +82,7 @@ def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def _run_stage(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
     """Store a layer through the guarded write and return the stored rows."""
     path = f"{work_dir(spark, name)}/{name}"
-    return spark.read.parquet(path) if guarded_write(rows, path) else spark.createDataFrame([], rows.schema)
+    return read_layer(spark, path) if guarded_write(rows, path) else spark.createDataFrame([], rows.schema)
 
 
 def land_raw_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,10 +117,29 @@ def team_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every stage from API responses to the season summary; return the stored summary."""
+    """Run every stage from API responses to the season summary; return the stored summary.
+
+    Without any usable response there is no summary, and no row comes back.
+    """
     base = work_dir(spark, "refresh")
     pipeline.run_pipeline(spark, tables.api_responses(spark, data_dir), base)
-    return spark.read.parquet(pipeline.Layout(base).path("team_season_summary")).select(*TEAM_SEASON_SUMMARY_COLUMNS)
+    summary = guarded_read(spark, pipeline.Layout(base).path("team_season_summary"))
+    if summary is None:
+        return spark.createDataFrame([], SUMMARY_SCHEMA)
+    return summary.select(*TEAM_SEASON_SUMMARY_COLUMNS)
+
+
+SUMMARY_SCHEMA = "teamID bigint, matchYear int, matchesPlayed bigint, wins bigint, draws bigint, losses bigint, totalPoints bigint"
+
+
+def incremental_api_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all layers without each league-season's newest response, then refresh them with it; report the changes."""
+    responses = tables.api_responses(spark, data_dir)
+    newest = responses.groupBy(*fetches.SEASON_KEYS).agg(F.max(F.struct("requestedAt", "requestId")).alias("r"))
+    newest = newest.select("r.requestId")
+    base = work_dir(spark, "api-refresh")
+    pipeline.run_pipeline(spark, responses.join(newest, "requestId", "left_anti"), base)
+    return incremental.refresh_layers(spark, responses.join(newest, "requestId", "left_semi"), base)
 
 
 def guarded_stage_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,23 +151,21 @@ def guarded_stage_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample rows of each layer as JSON, after writing one headed CSV per layer."""
-    feed = _feed(spark, data_dir)
-    silver_df = silver.silver_matches(feed)
-    stats = perspective.match_team_stats(silver_df)
+    stored = cache(lambda: _run_stage(spark, "silver", _silver(spark, data_dir)))
+    stats = lambda: perspective.match_team_stats(stored())
     layers = {
-        "bronze": feed,
-        "silver": silver_df,
+        "bronze": lambda: _feed(spark, data_dir),
+        "silver": stored,
         "match_team_stats": stats,
-        "team_season_summary": summaries.team_season_summary(stats),
+        "team_season_summary": lambda: summaries.team_season_summary(stats()),
     }
-    pipeline.export_previews(layers, work_dir(spark, "previews"))
-    return pipeline.preview_rows(layers)
+    return pipeline.export_previews(spark, layers, work_dir(spark, "previews"))
 
 
 def export_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export both gold tables (and the corrected ones) to a Parquet store; return a manifest."""
     feed = _feed(spark, data_dir)
-    stats = perspective.match_team_stats(silver.silver_matches(feed))
+    stats = perspective.match_team_stats(_run_stage(spark, "silver", silver.silver_matches(feed)))
     gold = {
         "match_team_stats": stats,
         "team_season_summary": summaries.team_season_summary(stats),

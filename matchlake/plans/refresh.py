@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from matchlake.operators.perspective import corrected_team_rows
 from matchlake.operators.summaries import league_season_summary
 from matchlake.operators.versions import survivors
 from matchlake.schema import MATCH_COLUMNS
-from matchlake.session import path_exists
-from matchlake.sources.layers import guarded_write
+from matchlake.session import path_exists, remove_own_folder
+from matchlake.sources.layers import balanced, read_layer, replace_layer
 
 KEYS = ["leagueShortcut", "leagueSeason", "teamID"]
 
@@ -31,22 +34,53 @@ def summary_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def refresh_league_summary(spark: SparkSession, path: str, deliveries: DataFrame) -> DataFrame:
+def refresh_league_summary(spark: SparkSession, path: str, deliveries: DataFrame, matches_per_part: int = 1_000_000) -> DataFrame:
     """Merge ``deliveries`` into the summary stored under ``path``; return what changed.
 
-    The newest version of every match is kept beside the summary, so a refresh reads
-    that and the delivery, not all earlier deliveries.  A newer version replaces the
-    match it belongs to, and running a refresh again changes nothing.
+    The newest version of every match is kept in parts, by ranges of its id, and beside each
+    part its own counts.  A refresh reads and rewrites only the parts that the delivery
+    touches; the summary is the sum of all counts.  A newer version replaces the match it
+    belongs to, and running a refresh again, also after a stop, changes nothing more.
     """
-    matches_path, summary_path, changes_path = (f"{path}/{name}" for name in ("matches", "summary", "changes"))
-    versions = deliveries.select(*MATCH_COLUMNS)
+    matches_path, counts_path, work = f"{path}/matches", f"{path}/counts", f"{path}/refresh-{uuid.uuid4().hex}"
+    part = F.floor(F.col("matchID") / matches_per_part).alias("part")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{work}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{work}/{name}")
+
+    def replace_parts(rows: DataFrame, target: str) -> None:
+        writer = balanced(rows, ["part"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("part").parquet(target)
+
+    new = survivors(deliveries).select(*MATCH_COLUMNS, part)
+    counts_schema = league_season_summary(corrected_team_rows(new).withColumn("part", part), by=["part"]).schema
+    before = stored(_summed(spark, counts_path, counts_schema), "before")
+    new = stored(new, "new")
+    touched = new.select("part").distinct()
     if path_exists(spark, matches_path):
-        versions = versions.unionByName(spark.read.parquet(matches_path))
-    guarded_write(survivors(versions).select(*MATCH_COLUMNS), matches_path)
-    matches = spark.read.schema(versions.schema).parquet(matches_path) if path_exists(spark, matches_path) else versions
-    after = league_season_summary(corrected_team_rows(matches))
-    before = spark.read.parquet(summary_path) if path_exists(spark, summary_path) else after.limit(0)
-    changes = summary_changes(before, after)
-    changes.write.mode("overwrite").parquet(changes_path)
-    guarded_write(after, summary_path)
-    return spark.read.schema(changes.schema).parquet(changes_path)
+        held = spark.read.schema(new.schema).parquet(matches_path).join(touched, "part", "left_semi")
+        new = new.unionByName(held)
+    merged = stored(survivors(new).select(*MATCH_COLUMNS, part), "merged")
+    replace_parts(merged, matches_path)
+    counts = league_season_summary(corrected_team_rows(merged).withColumn("part", part), by=["part"])
+    # A part without a counted match still has a row, or its old counts would stay.
+    nothing = touched.select("part", *(F.lit(0 if c not in KEYS else None).cast(counts.schema[c].dataType).alias(c) for c in counts.columns[1:]))
+    replace_parts(counts.unionByName(nothing), counts_path)
+
+    replace_layer(summary_changes(before, _summed(spark, counts_path, counts_schema)), f"{path}/changes")
+    remove_own_folder(spark, work)
+    return read_layer(spark, f"{path}/changes")
+
+
+def _summed(spark: SparkSession, counts_path: str, schema: StructType) -> DataFrame:
+    """The league-season summary as the sum of the stored counts."""
+    parts = spark.read.schema(schema).parquet(counts_path) if path_exists(spark, counts_path) else spark.createDataFrame([], schema)
+    values = [c for c in parts.columns if c not in [*KEYS, "part"]]
+    return parts.groupBy(*KEYS).agg(*(F.sum(c).alias(c) for c in values)).where("matchesPlayed > 0")
+
+
+def stored_league_summary(spark: SparkSession, path: str) -> DataFrame:
+    """The summary that refreshes keep under ``path``."""
+    counts_path = f"{path}/counts"
+    return _summed(spark, counts_path, spark.read.parquet(counts_path).schema)

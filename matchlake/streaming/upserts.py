@@ -99,7 +99,8 @@ def merge_versions(spark: SparkSession, path: str, deliveries: DataFrame) -> Dat
     inserted and nothing is deleted, so running the same merge twice changes
     nothing.  Returns the merged table.
     """
-    current = spark.read.parquet(path)
+    columns = best_versions(deliveries).schema.add("buckets", "int").add("bucket", "int")
+    current = spark.read.schema(columns).parquet(path)
     stored = current.select("buckets").first()
     buckets = stored["buckets"] if stored else 64
     incoming = _bucket(best_versions(deliveries), buckets)
@@ -113,7 +114,7 @@ def merge_versions(spark: SparkSession, path: str, deliveries: DataFrame) -> Dat
     merged = merged.withColumn("buckets", F.lit(buckets))
     staging = os.path.join(os.path.dirname(path.rstrip("/")), f"_merge-{uuid.uuid4().hex[:12]}")
     merged.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging).select(*[c for c in current.columns if c != "bucket"], "bucket")
+    staged = spark.read.schema(merged.schema).parquet(staging).select(*[c for c in current.columns if c != "bucket"], "bucket")
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
     remove_own_folder(spark, staging)
-    return as_table(spark.read.parquet(path).drop("bucket"))
+    return as_table(spark.read.schema(columns).parquet(path).drop("bucket"))

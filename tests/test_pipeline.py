@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from matchlake.operators import fetches
 from matchlake.plans import pipeline, queries
 from matchlake.sources import tables
-from matchlake.sources.layers import guarded_read, read_raw
+from matchlake.sources.layers import guarded_read, read_layer, read_raw
 
 
 def test_landed_lines_round_trip(spark, mid_dir, scratch):
@@ -39,16 +39,16 @@ def test_full_run_restart_and_guards(spark, mid_dir, scratch):
     responses = tables.api_responses(spark, mid_dir)
     pipeline.run_pipeline(spark, responses, scratch)
     summary_path = pipeline.Layout(scratch).path("team_season_summary")
-    first = sorted(spark.read.parquet(summary_path).collect(), key=repr)
+    first = sorted(read_layer(spark, summary_path).collect(), key=repr)
     # resume from silver onwards: same rows
     pipeline.run_pipeline(spark, None, scratch, stages=["match_team_stats", "team_season_summary"])
-    assert sorted(spark.read.parquet(summary_path).collect(), key=repr) == first
+    assert sorted(read_layer(spark, summary_path).collect(), key=repr) == first
     # an empty bronze keeps every later layer as it was
     empty = os.path.join(scratch, "empty")
     report = pipeline.run_pipeline(spark, None, empty, stages=["silver", "match_team_stats"])
     assert [s.wrote for s in report.statuses] == [False, False]
     assert guarded_read(spark, os.path.join(empty, "silver")) is None
-    law = spark.read.parquet(summary_path).where("wins + draws + losses <> matchesPlayed OR totalPoints <> 3 * wins + draws")
+    law = read_layer(spark, summary_path).where("wins + draws + losses <> matchesPlayed OR totalPoints <> 3 * wins + draws")
     assert law.count() == 0
 
 

@@ -12,7 +12,7 @@ from matchlake.operators.fetches import fetch_error_report, raw_lines
 from matchlake.operators.ratings import connected_components
 from matchlake.plans import queries
 from matchlake.schema import LIVE_EVENT_SCHEMA, MATCH_SCHEMA
-from matchlake.sources.layers import guarded_write
+from matchlake.sources.layers import guarded_write, read_layer
 from matchlake.streaming import live, upserts
 
 
@@ -72,4 +72,4 @@ def test_layers_are_stored_with_their_true_counts(spark, small_dir, caplog):
 def test_an_empty_layer_keeps_earlier_output(spark, scratch):
     assert guarded_write(spark.range(3), f"{scratch}/layer")
     assert not guarded_write(spark.range(0), f"{scratch}/layer")
-    assert spark.read.parquet(f"{scratch}/layer").count() == 3
+    assert read_layer(spark, f"{scratch}/layer").count() == 3
