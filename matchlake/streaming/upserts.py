@@ -99,7 +99,7 @@ def merge_versions(spark: SparkSession, path: str, deliveries: DataFrame) -> Dat
     inserted and nothing is deleted, so running the same merge twice changes
     nothing.  Returns the merged table.
     """
-    columns = best_versions(deliveries).schema.add("buckets", "int").add("bucket", "int")
+    columns = best_versions(deliveries).schema.add("buckets", "integer").add("bucket", "integer")
     current = spark.read.schema(columns).parquet(path)
     stored = current.select("buckets").first()
     buckets = stored["buckets"] if stored else 64
