@@ -17,15 +17,12 @@ ISO_DATETIME_PATTERN = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(Z|
 def parse_iso_timestamp(c: Column) -> Column:
     """Parse trimmed ISO date-time text; anything else (``n/a``, ``''``) is null."""
     text = F.trim(c)
-    wall = F.regexp_extract(text, ISO_DATETIME_PATTERN, 1)
-    zone = F.regexp_extract(text, ISO_DATETIME_PATTERN, 2)
-    sign = F.when(zone.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
-    offset_minutes = F.when(
-        F.length(zone) == 6,
-        sign * (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int")),
-    ).otherwise(F.lit(0))
-    # Other text gives an empty match, which is no timestamp.
-    return F.timestamp_add("MINUTE", -offset_minutes, wall.try_cast("timestamp_ntz"))
+    sign = F.substring(text, -6, 1)
+    minutes = F.substring(text, -5, 2).try_cast("int") * 60 + F.substring(text, -2, 2).try_cast("int")
+    offset = F.when(sign == "+", minutes).when(sign == "-", -minutes).otherwise(0)
+    # The cast reads the wall time and passes over the zone.
+    wall = F.when(text.rlike(ISO_DATETIME_PATTERN), text.try_cast("timestamp_ntz"))
+    return F.timestamp_add("MINUTE", -offset, wall)
 
 
 def iso_is_valid(c: Column) -> Column:

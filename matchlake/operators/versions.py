@@ -55,8 +55,8 @@ def newest_records(feed: DataFrame, competes: Column) -> DataFrame:
     """The newest record of each non-null ``matchID`` among the rows where ``competes`` holds.
 
     The 17 record columns as delivered, plus ``lastUpdate`` (parsed version time, null if
-    unparsable).  ``feed`` is read twice: for the ranks, and for the records that reach the best
-    rank of their match.  JSON is only built where several records reach it.
+    unparsable).  ``feed`` is read for the ranks, for the records that alone reach the best rank
+    of their match, and for those that share it.  JSON is only built for the last.
     """
     updated = parse_iso_timestamp(F.col("lastUpdateDateTime"))
     ranks = {
@@ -68,13 +68,18 @@ def newest_records(feed: DataFrame, competes: Column) -> DataFrame:
     rows = feed.where(F.col("matchID").isNotNull() & competes)
     counted = rows.select("matchID", *(c.alias(n) for n, c in ranks.items())).groupBy("matchID", *ranks).agg(F.count("*").alias("n"))
     top = counted.groupBy("matchID").agg(F.max(F.struct(*ranks, "n")).alias("top"))
-    top = top.select(F.col("matchID").alias("topID"), F.struct(*(F.col(f"top.{n}") for n in ranks)).alias("topRank"), (F.col("top.n") > 1).alias("tied"))
+    top = top.select(F.col("matchID").alias("topID"), F.struct(*(F.col(f"top.{n}") for n in ranks)).alias("topRank"), "top.n")
     record = F.struct(*(F.col(quoted(c)) for c in MATCH_COLUMNS)).alias("record")
     rank = F.struct(*(c.alias(n) for n, c in ranks.items()))
-    reached = rows.select("matchID", rank.alias("rank"), record).join(top, (F.col("matchID") == F.col("topID")) & (F.col("rank") == F.col("topRank")))
-    text = F.when(F.col("tied"), F.to_json("record", {"ignoreNullFields": "false"}))
-    best = reached.groupBy("matchID").agg(F.max(F.struct(text.alias("text"), "record", "rank")).alias("best"))
-    return best.select("best.record.*", F.when(F.col("best.rank.rankDated"), F.col("best.rank.rankUpdated")).alias("lastUpdate"))
+    ranked = rows.select("matchID", rank.alias("rank"), record)
+    reaches = (F.col("matchID") == F.col("topID")) & (F.col("rank") == F.col("topRank"))
+
+    # Most matches have one best record: it is taken as it is, without a shuffle or a sort.
+    single = ranked.join(top.where("n = 1"), reaches).select("record", "rank")
+    text = F.to_json("record", {"ignoreNullFields": "false"}).alias("text")
+    tied = ranked.join(top.where("n > 1"), reaches).groupBy("matchID").agg(F.max(F.struct(text, "record", "rank")).alias("best"))
+    best = single.union(tied.select("best.record", "best.rank"))
+    return best.select("record.*", F.when(F.col("rank.rankDated"), F.col("rank.rankUpdated")).alias("lastUpdate"))
 
 
 def survivors(feed: DataFrame) -> DataFrame:
