@@ -105,33 +105,27 @@ def split_invalid(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def match_version_history(feed: DataFrame) -> DataFrame:
-    """Per match: rows, distinct versions, update span, finished versions, distinct final scores."""
-    rows = feed.where(F.col("matchID").isNotNull()).withColumn("__json", row_json())
-    updated = parse_iso_timestamp(F.col("lastUpdateDateTime"))
-    stats = rows.groupBy("matchID").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("__json").alias("versions"),
-        F.min(updated).alias("firstUpdate"),
-        F.max(updated).alias("lastUpdate"),
-        F.count_distinct(F.when(F.coalesce(F.col("matchIsFinished"), F.lit(False)), F.col("__json"))).alias(
-            "finishedVersions"
-        ),
-    )
-    finals = rows.select(
-        "matchID",
-        F.explode(F.filter("matchResults", lambda r: r["resultTypeID"] == FINAL_RESULT_TYPE)).alias("r"),
-    )
-    scores = finals.groupBy("matchID").agg(
-        F.count_distinct(F.col("r.pointsTeam1"), F.col("r.pointsTeam2")).alias("finalScores")
-    )
-    return stats.join(scores, "matchID", "left").select(
-        "matchID",
-        "rows",
-        "versions",
-        "firstUpdate",
-        "lastUpdate",
-        "finishedVersions",
-        F.coalesce("finalScores", F.lit(0)).cast("bigint").alias("finalScores"),
+    """Per match: rows, distinct versions, update span, finished versions, distinct final scores.
+
+    Rows are reduced to their distinct versions first, told apart by a 256-bit digest, so the
+    records themselves are never shuffled.
+    """
+    final = F.filter("matchResults", lambda r: (r["resultTypeID"] == FINAL_RESULT_TYPE) & r["pointsTeam1"].isNotNull() & r["pointsTeam2"].isNotNull())
+    version = {
+        "digest": F.sha2(row_json(), 256),
+        "updated": parse_iso_timestamp(F.col("lastUpdateDateTime")),
+        "finished": F.coalesce("matchIsFinished", F.lit(False)),
+        "finals": F.transform(final, lambda r: F.struct(r["pointsTeam1"].alias("a"), r["pointsTeam2"].alias("b"))),
+    }
+    rows = feed.where(F.col("matchID").isNotNull()).select("matchID", *(c.alias(n) for n, c in version.items()))
+    versions = rows.groupBy("matchID", *version).agg(F.count("*").alias("n"))
+    return versions.groupBy("matchID").agg(
+        F.sum("n").alias("rows"),
+        F.count("*").alias("versions"),
+        F.min("updated").alias("firstUpdate"),
+        F.max("updated").alias("lastUpdate"),
+        F.count_if("finished").alias("finishedVersions"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("finals")))).cast("bigint").alias("finalScores"),
     )
 
 
@@ -153,20 +147,12 @@ def late_score_corrections(feed: DataFrame, after_days: int = 7) -> DataFrame:
         F.col("__final.pointsTeam1").alias("finalTeam1"),
         F.col("__final.pointsTeam2").alias("finalTeam2"),
     )
-    earlier = feed.select(
-        "matchID",
-        parse_iso_timestamp(F.col("lastUpdateDateTime")).alias("u"),
-        array_count(F.col("goals")).alias("g"),
-        array_count(F.col("matchResults")).alias("r"),
-        row_json().alias("j"),
-        result_of_type(F.col("matchResults"), FINAL_RESULT_TYPE).alias("f"),
-    ).where(F.col("matchID").isNotNull() & F.col("u").isNotNull() & F.col("f").isNotNull())
-    prior = (
-        earlier.join(late.select("matchID", "correctedAt"), "matchID")
-        .where(F.col("u") < F.col("correctedAt"))
-        .groupBy("matchID")
-        .agg(F.max(F.struct("u", "g", "r", "j", "f")).alias("p"))
-    )
+    final = result_of_type(F.col("matchResults"), FINAL_RESULT_TYPE)
+    updated = parse_iso_timestamp(F.col("lastUpdateDateTime"))
+    # Only rows of corrected matches get as far as their JSON, which breaks ties.
+    earlier = feed.join(late.select("matchID", "correctedAt"), "matchID").where(final.isNotNull() & (updated < F.col("correctedAt")))
+    rank = F.struct(updated.alias("u"), array_count(F.col("goals")).alias("g"), array_count(F.col("matchResults")).alias("r"), row_json().alias("j"), final.alias("f"))
+    prior = earlier.groupBy("matchID").agg(F.max(rank).alias("p"))
     joined = late.join(prior, "matchID")
     changed = ~(
         F.col("p.f.pointsTeam1").eqNullSafe(F.col("finalTeam1"))

@@ -320,6 +320,117 @@ SELECT league AS leagueShortcut, leagueSeason, count(*) AS matches, CAST(sum(ng)
 FROM counted GROUP BY ALL
 """
 
+WEEKDAY_SUMMARY_SQL = SURVIVORS_SQL + """
+SELECT CAST(isodow(kickoff) AS INTEGER) AS weekday, count(*) AS matches, avg(finalTeam1 + finalTeam2) AS avgGoals,
+       avg(CASE WHEN finalTeam1 > finalTeam2 THEN 1.0 ELSE 0.0 END) AS homeWinRate
+FROM counted GROUP BY 1
+"""
+
+KICKOFF_SLOT_PROFILE_SQL = SURVIVORS_SQL + f"""
+SELECT league AS leagueShortcut, CAST(hour({_parse('matchDateTime')}) AS INTEGER) AS hour, count(*) AS matches,
+       avg(finalTeam1 + finalTeam2) AS avgGoals
+FROM counted WHERE league IS NOT NULL AND {_parse('matchDateTime')} IS NOT NULL GROUP BY 1, 2
+"""
+
+MATCHDAY_CALENDAR_SQL = SURVIVORS_SQL + """
+SELECT league AS leagueShortcut, leagueSeason, "group".groupOrderID AS matchday, count(*) AS matches,
+       min(kickoff) AS firstKickoff, max(kickoff) AS lastKickoff,
+       CAST(floor(date_diff('microsecond', min(kickoff), max(kickoff)) / 3600000000) AS INTEGER) AS spanHours
+FROM scored WHERE league IS NOT NULL AND leagueSeason IS NOT NULL AND "group".groupOrderID IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+ATTENDANCE_TREND_SQL = f"""
+WITH a AS (SELECT teamID, leagueSeason, avgAttendance FROM ({ATTENDANCE_BY_TEAM_SQL}) WHERE avgAttendance IS NOT NULL),
+b AS (SELECT *, lag(avgAttendance) OVER (PARTITION BY teamID ORDER BY leagueSeason) AS previousAvg FROM a)
+SELECT *, avgAttendance - previousAvg AS change, (avgAttendance - previousAvg) / nullif(previousAvg, 0) AS changePct FROM b
+"""
+
+RESULT_FACTS_SQL = SURVIVORS_SQL + f"""
+SELECT matchID, CAST(i AS INTEGER) AS position, r.resultID, r.resultTypeID, r.resultOrderID, {_clean('r.resultName')} AS resultName,
+       r.pointsTeam1, r.pointsTeam2, r.resultTypeID = 2 AS isFinal
+FROM (SELECT matchID, unnest(matchResults) AS r, generate_subscripts(matchResults, 1) - 1 AS i FROM scored)
+"""
+
+QUARANTINE_INVALID_RECORDS_SQL = f"""
+SELECT * FROM (
+  SELECT matchID, lastUpdateDateTime,
+         CASE WHEN matchID IS NULL THEN 'null_match_id' WHEN {_parse('matchDateTimeUTC')} IS NULL THEN 'bad_kickoff'
+              WHEN team1.teamId IS NULL OR team2.teamId IS NULL THEN 'missing_team'
+              WHEN team1.teamId = team2.teamId THEN 'same_team' END AS reason
+  FROM match_feed) WHERE reason IS NOT NULL
+"""
+
+PARSE_MATCH_TIMES_SQL = f"""
+SELECT DISTINCT field, raw, {_parse('raw')} AS parsed FROM (
+  SELECT 'matchDateTime' AS field, matchDateTime AS raw FROM match_feed
+  UNION ALL SELECT 'matchDateTimeUTC', matchDateTimeUTC FROM match_feed
+  UNION ALL SELECT 'lastUpdateDateTime', lastUpdateDateTime FROM match_feed) WHERE raw IS NOT NULL
+"""
+
+STALE_UNFINISHED_MATCHES_SQL = SURVIVORS_SQL + """
+SELECT matchID, league AS leagueShortcut, leagueSeason, kickoff, lastUpdate,
+       CAST(floor(date_diff('microsecond', kickoff, TIMESTAMP '2024-07-01') / 86400000000) AS INTEGER) AS daysSinceKickoff
+FROM scored WHERE matchIsFinished IS NOT TRUE AND kickoff < TIMESTAMP '2024-07-01' - INTERVAL 3 DAY
+"""
+
+_RESPONSES = """
+WITH c AS (
+  SELECT *, CASE WHEN httpStatus = 200 AND json_valid(body) AND json_type(body) = 'ARRAY' AND json_array_length(body) > 0
+                 THEN json_array_length(body) END AS n FROM api_responses
+)
+"""
+
+USABLE_FETCH_PER_SEASON_SQL = _RESPONSES + """
+SELECT leagueShortcut, leagueSeason, count(*) AS attempts, count(*) FILTER (WHERE n IS NULL) AS failures,
+       arg_max(requestId, (requestedAt, requestId)) FILTER (WHERE n > 0) AS usableRequestId,
+       CAST(arg_max(n, (requestedAt, requestId)) FILTER (WHERE n > 0) AS INTEGER) AS matches, max(requestedAt) AS lastAttemptAt
+FROM c GROUP BY 1, 2
+"""
+
+MISSING_SEASON_FETCHES_SQL = _RESPONSES + """
+SELECT leagueId, s.leagueShortcut, s.leagueSeason, count(c.requestId) AS attempts
+FROM league_seasons s LEFT JOIN c ON c.leagueShortcut = s.leagueShortcut AND c.leagueSeason = s.leagueSeason
+WHERE s.leagueShortcut IN (SELECT leagueShortcut FROM api_responses)
+GROUP BY 1, 2, 3 HAVING count(c.n) = 0
+"""
+
+MATCH_VERSION_HISTORY_SQL = f"""
+WITH v AS (SELECT matchID, to_json(f) AS j, {_parse('lastUpdateDateTime')} AS u, matchIsFinished, matchResults FROM match_feed f WHERE matchID IS NOT NULL),
+finals AS (
+  SELECT matchID, count(DISTINCT (r.pointsTeam1, r.pointsTeam2)) AS n FROM (SELECT matchID, unnest(matchResults) AS r FROM v)
+  WHERE r.resultTypeID = 2 AND r.pointsTeam1 IS NOT NULL AND r.pointsTeam2 IS NOT NULL GROUP BY 1
+)
+SELECT matchID, count(*) AS "rows", count(DISTINCT j) AS versions, min(u) AS firstUpdate, max(u) AS lastUpdate,
+       count(DISTINCT j) FILTER (WHERE matchIsFinished) AS finishedVersions, coalesce(any_value(n), 0) AS finalScores
+FROM v LEFT JOIN finals USING (matchID) GROUP BY 1
+"""
+
+LATE_SCORE_CORRECTIONS_SQL = SURVIVORS_SQL + """
+, results AS (
+  SELECT matchID, kickoff, lastUpdate, ng, nr, j,
+         list_sort(list_transform(list_filter(matchResults, lambda r: r.resultTypeID = 2),
+                                  lambda r: {'o': r.resultOrderID, 'p1': r.pointsTeam1, 'p2': r.pointsTeam2}), 'ASC', 'NULLS LAST')[1] AS f
+  FROM versions
+), late AS (
+  SELECT matchID, kickoff, lastUpdate, fin FROM scored WHERE fin IS NOT NULL AND lastUpdate > kickoff + INTERVAL 7 DAY
+), previous AS (
+  SELECT l.*, r.f FROM late l JOIN results r ON r.matchID = l.matchID AND r.lastUpdate < l.lastUpdate AND r.f IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY l.matchID ORDER BY r.lastUpdate DESC, ng DESC, nr DESC, j DESC) = 1
+)
+SELECT matchID, kickoff, lastUpdate AS correctedAt, f.p1 AS previousTeam1, f.p2 AS previousTeam2, fin.p1 AS finalTeam1, fin.p2 AS finalTeam2
+FROM previous WHERE f.p1 IS DISTINCT FROM fin.p1 OR f.p2 IS DISTINCT FROM fin.p2
+"""
+
+LIVE_VS_FEED_RECONCILIATION_SQL = SURVIVORS_SQL + f"""
+, live AS ({STREAM_LIVE_SCORES_SQL})
+SELECT s.matchID, coalesce(a.goals, 0) AS liveTeam1, coalesce(b.goals, 0) AS liveTeam2, finalTeam1, finalTeam2
+FROM scored s LEFT JOIN live a ON a.matchID = s.matchID AND a.teamId = s.team1.teamId
+              LEFT JOIN live b ON b.matchID = s.matchID AND b.teamId = s.team2.teamId
+WHERE finalTeam1 IS NOT NULL AND finalTeam2 IS NOT NULL AND team1.teamId <> team2.teamId
+  AND s.matchID IN (SELECT matchID FROM live_events)
+  AND (coalesce(a.goals, 0) <> finalTeam1 OR coalesce(b.goals, 0) <> finalTeam2)
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "top_scorers": TOP_SCORERS_SQL,
     "hat_tricks": HAT_TRICKS_SQL,
@@ -341,4 +452,17 @@ ORACLE_SQL: dict[str, str] = {
     "live_match_status": LIVE_MATCH_STATUS_SQL,
     "event_arrival_windows": EVENT_ARRIVAL_WINDOWS_SQL,
     "fetch_reliability": FETCH_RELIABILITY_SQL,
+    "weekday_summary": WEEKDAY_SUMMARY_SQL,
+    "kickoff_slot_profile": KICKOFF_SLOT_PROFILE_SQL,
+    "matchday_calendar": MATCHDAY_CALENDAR_SQL,
+    "attendance_trend": ATTENDANCE_TREND_SQL,
+    "result_facts": RESULT_FACTS_SQL,
+    "quarantine_invalid_records": QUARANTINE_INVALID_RECORDS_SQL,
+    "parse_match_times": PARSE_MATCH_TIMES_SQL,
+    "stale_unfinished_matches": STALE_UNFINISHED_MATCHES_SQL,
+    "usable_fetch_per_season": USABLE_FETCH_PER_SEASON_SQL,
+    "missing_season_fetches": MISSING_SEASON_FETCHES_SQL,
+    "match_version_history": MATCH_VERSION_HISTORY_SQL,
+    "late_score_corrections": LATE_SCORE_CORRECTIONS_SQL,
+    "live_vs_feed_reconciliation": LIVE_VS_FEED_RECONCILIATION_SQL,
 }
