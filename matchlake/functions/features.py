@@ -95,14 +95,18 @@ FEATURE_COLUMNS = [
 ]
 
 
-def add_match_features(df: DataFrame) -> DataFrame:
+def add_match_features(df: DataFrame, calendar_tz: str | None = None) -> DataFrame:
     """Append the twelve features, in order, to rows of one team's view of a match.
 
+    Year, month and weekend follow UTC, or the clocks of the zone ``calendar_tz``.
+
     Needs ``goalsFor``, ``goalsAgainst``, ``matchDateTimeUTC``, ``teamID``,
     ``opponentID`` and ``isHome``.  Two chained ``withColumns`` keep it to one
     projection after Catalyst collapses them.
     """
     gf, ga, ts = F.col("goalsFor"), F.col("goalsAgainst"), F.col("matchDateTimeUTC")
+    if calendar_tz:
+        ts = F.convert_timezone(F.lit("UTC"), F.lit(calendar_tz), ts)
     first = df.withColumns(
         {
             "goalDifference": goal_difference(gf, ga),

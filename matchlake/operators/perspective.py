@@ -79,9 +79,9 @@ def team_perspective(silver: DataFrame) -> DataFrame:
     return silver.select(F.inline(F.array(_silver_side(silver, True), _silver_side(silver, False))))
 
 
-def match_team_stats(silver: DataFrame) -> DataFrame:
-    """Home and away rows of every silver match with the twelve match features."""
-    return add_match_features(team_perspective(silver)).select(*MATCH_TEAM_STATS_COLUMNS)
+def match_team_stats(silver: DataFrame, calendar_tz: str | None = None) -> DataFrame:
+    """Home and away rows of every silver match with the twelve match features, dated in UTC or ``calendar_tz``."""
+    return add_match_features(team_perspective(silver), calendar_tz).select(*MATCH_TEAM_STATS_COLUMNS)
 
 
 # Columns carried by the corrected team rows beyond the gold layout.

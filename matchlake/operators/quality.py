@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from matchlake.functions.text import clean_text
 from matchlake.session import path_exists, ship_by_value
 from matchlake.functions.times import parse_iso_timestamp
+from matchlake.sources.layers import current_version, read_layer, replace_layer
 from matchlake.operators.versions import (
     FINAL_RESULT_TYPE,
     array_count,
@@ -243,17 +244,22 @@ def merge_team_names(spark: SparkSession, path: str, observations: DataFrame) ->
     """Merge (teamID, t, teamName) observations into the history stored at ``path``; return the merged history.
 
     The observations are kept beside the history, because a late delivery can
-    fall inside a run of equal names.  Only observations not seen before are
-    added, so a repeated merge changes nothing and the order of deliveries does
-    not matter.
+    fall inside a run of equal names.  Only teams with observations not seen before are
+    worked out again, so a repeated merge changes nothing and the order of deliveries does
+    not matter.  The observations are added last: a merge stopped before can be run again.
     """
     seen_path, history_path = f"{path}/observations", f"{path}/history"
-    new = observations
-    if path_exists(spark, seen_path):
-        new = new.join(spark.read.parquet(seen_path), ["teamID", "t", "teamName"], "left_anti")
+    columns = ["teamID", "t", "teamName"]
+    seen = spark.read.schema(_RUN_SCHEMA).parquet(seen_path) if path_exists(spark, seen_path) else spark.createDataFrame([], _RUN_SCHEMA)
+    replace_layer(observations.select(*columns).join(seen, columns, "left_anti"), f"{path}/new")
+    new = read_layer(spark, f"{path}/new", seen.schema)
+    teams = new.select("teamID").distinct()
+    history = team_name_history(seen.join(teams, "teamID", "left_semi").select(*columns).union(new))
+    if current_version(spark, history_path):
+        history = history.union(read_layer(spark, history_path, history.schema).join(teams, "teamID", "left_anti").select(*history.columns))
+    replace_layer(history, history_path)
     new.write.mode("append").parquet(seen_path)
-    team_name_history(spark.read.parquet(seen_path)).write.mode("overwrite").parquet(history_path)
-    return spark.read.parquet(history_path)
+    return read_layer(spark, history_path, history.schema)
 
 
 def names_at_kickoff(matches: DataFrame, history: DataFrame) -> DataFrame:

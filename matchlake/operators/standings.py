@@ -346,3 +346,41 @@ def timezone_offset_check(scored: DataFrame) -> DataFrame:
         clean_text(F.col("timeZoneID")).alias("timeZoneID"),
         whole_units_between(F.col("kickoff"), F.col("__local"), "MINUTE").cast("int").alias("offsetMinutes"),
     ).agg(F.count(F.lit(1)).alias("matches"))
+
+
+def title_decided(matches: DataFrame) -> DataFrame:
+    """The matchday after which nobody could overtake the leader of each league-season any more.
+
+    ``matches`` are all scheduled ones with final score and status.  Every match that has no
+    result by then counts as open, postponed ones included, and can still bring 3 points.
+    teamID, matchday, points and openMatches are null where no matchday decides the title.
+    """
+    season = ["leagueShortcut", "leagueSeason"]
+    t1, t2 = F.col("team1.teamId"), F.col("team2.teamId")
+    known = (t1 != t2) & F.col("league").isNotNull() & F.col("leagueSeason").isNotNull() & F.col("matchday").isNotNull()
+    counted = F.coalesce("isFinished", F.lit(False)) & F.col("finalTeam1").isNotNull() & F.col("finalTeam2").isNotNull()
+    margin = F.col("finalTeam1") - F.col("finalTeam2")
+    points = lambda ahead: F.when(counted, F.when(ahead > 0, 3).when(ahead == 0, 1).otherwise(0))
+    sides = F.array(F.struct(t1.alias("teamID"), points(margin).alias("points")), F.struct(t2.alias("teamID"), points(-margin).alias("points")))
+    rows = matches.where(known).select(F.col("league").alias("leagueShortcut"), "leagueSeason", "matchday", F.inline(sides))
+
+    # Every team has a state after every matchday of its league-season, also when it did not play.
+    daily = rows.groupBy(*season, "teamID", "matchday").agg(F.sum("points").alias("won"), F.count("points").alias("played"), F.count("*").alias("due"))
+    teams = daily.groupBy(*season, "teamID").agg(F.sum("due").alias("scheduled"))
+    states = teams.join(daily.select(*season, "matchday").distinct(), season).join(daily.drop("due"), [*season, "teamID", "matchday"], "left")
+    so_far = Window.partitionBy(*season, "teamID").orderBy("matchday")
+    states = states.select(
+        *season,
+        "teamID",
+        "matchday",
+        F.coalesce(F.sum("won").over(so_far), F.lit(0)).alias("points"),
+        (F.col("scheduled") - F.coalesce(F.sum("played").over(so_far), F.lit(0))).alias("openMatches"),
+    )
+    reach = (F.col("points") + 3 * F.col("openMatches")).alias("reach")
+    leader = F.max(F.struct("points", "teamID", "openMatches")).alias("leader")
+    # A league-season has few teams: the two that can get furthest include the leader's best rival.
+    days = states.groupBy(*season, "matchday").agg(leader, F.sort_array(F.collect_list(F.struct(reach, "teamID")), False).alias("reaches"))
+    rival = F.get(F.filter("reaches", lambda r: r["teamID"] != F.col("leader.teamID")), 0)["reach"]
+    decided = F.when(F.col("leader.points") > rival, F.struct("matchday", "leader.teamID", "leader.points", "leader.openMatches"))
+    first = days.groupBy(*season).agg(F.min(decided).alias("d"))
+    return first.select(*season, "d.teamID", "d.matchday", "d.points", "d.openMatches")

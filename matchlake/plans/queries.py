@@ -361,6 +361,16 @@ def local_match_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_time.local_match_calendar(_counted(spark, data_dir))
 
 
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match figures with all subtotals by league, season, month and weekend on the leagues' clocks."""
+    return local_time.dashboard_cube(_counted(spark, data_dir))
+
+
+def title_decided(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When, and for whom, every league-season's title was decided."""
+    return standings.title_decided(_scored(spark, data_dir))
+
+
 # ---------------------------------------------------------------- goals and scorers
 
 

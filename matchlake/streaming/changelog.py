@@ -40,8 +40,13 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
 
 
 def read_table_stream(spark: SparkSession, folder: str, table: str, schema: StructType) -> DataFrame:
-    """Table ``table`` of ``folder`` as a stream, stored as one file, several files or a folder of part files."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 64).parquet(f"{folder.rstrip('/')}/{table}*.parquet")
+    """Table ``table`` of ``folder`` as a stream, stored as one file or as a folder of part files.
+
+    ``table`` can be a pattern such as ``match_feed_*`` where several files make up the table.
+    """
+    # Streams take a plain path for a folder; a pattern may also name one file.
+    pattern = f"{folder.rstrip('/')}/{table}.{{parquet}}"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 64).parquet(pattern)
 
 
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | None = None) -> DataFrame:

@@ -17,15 +17,16 @@ def match_states(events: DataFrame) -> DataFrame:
     return events.groupBy("matchID").agg(F.max(kind == "kickoff").alias("started"), F.max(kind == "fulltime").alias("over"))
 
 
-def live_league_table(spark: SparkSession, folder: str, matches: DataFrame, base: str | None = None) -> DataFrame:
+def live_league_table(spark: SparkSession, folder: str, matches: DataFrame, base: str | None = None, table: str = "live_events") -> DataFrame:
     """The tables after all ticker events of ``folder``, counting every started match with its live score.
 
     ``matches`` are surviving matches with their league and teams.  ``base`` keeps the
-    stream state: a later run with the same ``base`` reads only new events.
+    stream state: a later run with the same ``base`` reads only new events.  ``table`` names the
+    events' table, or a pattern of tables that deliveries add.
     """
     base = base or work_dir(spark, "live-table")
-    scores = run_events(spark, folder, f"{base}/scores", live_scores, ["matchID", "teamId"])
-    states = run_events(spark, folder, f"{base}/states", match_states, ["matchID"]).where("started")
+    scores = run_events(spark, folder, f"{base}/scores", live_scores, ["matchID", "teamId"], table)
+    states = run_events(spark, folder, f"{base}/states", match_states, ["matchID"], table).where("started")
     goals = scores.groupBy("matchID").agg(F.map_from_entries(F.collect_list(F.struct("teamId", "goals"))).alias("goals"))
     known = matches.select(
         "matchID", F.col("league").alias("leagueShortcut"), "leagueSeason", F.col("team1.teamId").alias("t1"), F.col("team2.teamId").alias("t2")
@@ -38,7 +39,7 @@ def live_league_table(spark: SparkSession, folder: str, matches: DataFrame, base
     )
     rows = joined.select(*SEASON_KEYS, "over", F.inline(sides))
     points = F.when(F.col("scored") > F.col("conceded"), 3).when(F.col("scored") == F.col("conceded"), 1).otherwise(0)
-    table = rows.groupBy(*SEASON_KEYS, "teamID").agg(
+    standings = rows.groupBy(*SEASON_KEYS, "teamID").agg(
         F.count(F.lit(1)).alias("played"),
         F.count_if(~F.col("over")).alias("running"),
         F.sum(points).alias("points"),
@@ -47,4 +48,4 @@ def live_league_table(spark: SparkSession, folder: str, matches: DataFrame, base
     )
     best = [F.desc("points"), (F.col("goalsFor") - F.col("goalsAgainst")).desc(), F.desc("goalsFor"), F.asc("teamID")]
     position = F.row_number().over(Window.partitionBy(*SEASON_KEYS).orderBy(*best))
-    return table.select(*SEASON_KEYS, "teamID", position.alias("position"), "played", "running", "points", "goalsFor", "goalsAgainst")
+    return standings.select(*SEASON_KEYS, "teamID", position.alias("position"), "played", "running", "points", "goalsFor", "goalsAgainst")

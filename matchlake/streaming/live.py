@@ -23,11 +23,6 @@ LATE_AFTER_MINUTES = 10
 WINDOW = "5 minutes"
 
 
-def read_event_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The ticker events of ``folder`` as a stream: their files, or the part files of their table folder."""
-    return read_table_stream(spark, folder, "live_events", LIVE_EVENT_SCHEMA)
-
-
 def first_arrivals(events: DataFrame) -> DataFrame:
     """One row per event id: its earliest delivery, with the number of deliveries."""
     others = [c for c in events.columns if c not in ("eventId", "receivedAt")]
@@ -122,9 +117,9 @@ def event_arrival_windows(events: DataFrame) -> DataFrame:
     )
 
 
-def run_events(spark: SparkSession, folder: str, base: str, transform: Callable[[DataFrame], DataFrame], keys: list[str]) -> DataFrame:
+def run_events(spark: SparkSession, folder: str, base: str, transform: Callable[[DataFrame], DataFrame], keys: list[str], table: str = "live_events") -> DataFrame:
     """Run ``transform`` over the new events of ``folder``; return its table, kept with the stream state under ``base``."""
-    rows = transform(read_event_stream(spark, folder))
+    rows = transform(read_table_stream(spark, folder, table, LIVE_EVENT_SCHEMA))
     run_to_changelog(rows, f"{base}/table", f"{base}/checkpoint")
     return read_latest(spark, f"{base}/table", keys, rows.schema)
 

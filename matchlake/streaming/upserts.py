@@ -59,19 +59,14 @@ def as_table(best: DataFrame) -> DataFrame:
     )
 
 
-def read_match_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The match feed of ``folder`` as a stream: its files, or the part files of its table folder."""
-    return read_table_stream(spark, folder, "match_feed", MATCH_SCHEMA)
-
-
-def stream_match_upserts(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
-    """Run the upsert stream over the feed files of ``folder``; return the match table.
+def stream_match_upserts(spark: SparkSession, folder: str, base: str | None = None, table: str = "match_feed") -> DataFrame:
+    """Run the upsert stream over the feed table (or table pattern) of ``folder``; return the match table.
 
     ``base`` is the folder for the table and its checkpoint; restarting with the
     same ``base`` resumes from the checkpoint.
     """
     base = base or work_dir(spark, "match-upserts")
-    best = best_versions(read_match_stream(spark, folder))
+    best = best_versions(read_table_stream(spark, folder, table, MATCH_SCHEMA))
     run_to_changelog(best, f"{base}/table", f"{base}/checkpoint")
     return as_table(read_latest(spark, f"{base}/table", ["matchID"], best.schema))
 

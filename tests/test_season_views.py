@@ -11,7 +11,7 @@ import pytest
 
 from matchlake.operators import local_time, perspective, prematch, quality, simulation, summaries
 from matchlake.operators.versions import final_scores
-from matchlake.plans.refresh import refresh_league_summary
+from matchlake.plans.refresh import refresh_league_summary, stored_league_summary
 from matchlake.schema import LIVE_EVENT_SCHEMA
 from matchlake.streaming.league_table import live_league_table
 from tests.records import feed, record, result
@@ -129,7 +129,7 @@ def test_summary_refresh_reports_changes_once(spark, scratch):
     }
     assert refresh_league_summary(spark, scratch, later).count() == 0
     whole = summaries.league_season_summary(perspective.corrected_team_rows(first.union(later)))
-    assert {tuple(r) for r in spark.read.parquet(f"{scratch}/summary").collect()} == {tuple(r) for r in whole.collect()}
+    assert {tuple(r) for r in stored_league_summary(spark, scratch).collect()} == {tuple(r) for r in whole.collect()}
 
 
 def test_live_table_resumes(spark, scratch):
@@ -141,7 +141,7 @@ def test_live_table_resumes(spark, scratch):
     matches = final_scores(feed(spark, [record(1, finished=False), record(2, t1=20, t2=30), record(3, t1=10, t2=30)]))
 
     def table():
-        return sorted(tuple(r)[2:] for r in live_league_table(spark, f"{scratch}/in", matches, f"{scratch}/state").collect())
+        return sorted(tuple(r)[2:] for r in live_league_table(spark, f"{scratch}/in", matches, f"{scratch}/state", "live_events-*").collect())
 
     deliver("a", [(1, 1, "kickoff", None), (2, 1, "goal", 10), (2, 1, "goal", 10), (3, 3, "goal", 10)])
     assert table() == [(10, 1, 1, 1, 3, 1, 0), (20, 2, 1, 1, 0, 0, 1)]

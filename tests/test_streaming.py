@@ -57,7 +57,7 @@ def test_match_upserts_independent_of_batches(spark, small_dir, scratch):
     feed = tables.match_feed(spark, small_dir)
     src = os.path.join(scratch, "feed")
     _split(tables.table_path(small_dir, "match_feed"), src, "match_feed_", 4)
-    got = upserts.stream_match_upserts(spark, src, base=os.path.join(scratch, "up"))
+    got = upserts.stream_match_upserts(spark, src, base=os.path.join(scratch, "up"), table="match_feed_*")
     batch = upserts.as_table(upserts.best_versions(feed))
     assert _sorted(got) == _sorted(batch)
 
