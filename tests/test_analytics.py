@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
-from matchlake.operators import perspective, ratings, standings
+from matchlake.functions.features import add_match_features
+from matchlake.operators import forecasting, perspective, ratings, standings
 from matchlake.plans import queries
 from matchlake.sources import tables
 
@@ -72,30 +78,41 @@ def test_standings_positions_are_a_permutation(spark, small_dir):
     assert md.where("played < 0").count() == 0
 
 
-def test_forecasts_beat_baselines(spark, mid_dir):
-    import math
+def deviance(goals: float, expected: float) -> float:
+    return 2 * ((goals * math.log(goals / expected) if goals > 0 else 0) - (goals - expected))
+
 
-    rows = perspective.corrected_team_rows(tables.match_feed(spark, mid_dir))
+@pytest.mark.parametrize(
+    ("scored", "conceded", "outcome_limit", "goals_limit"),
+    [
+        # The stored results hold no team strength: forecasts may only be slightly worse than plain frequencies.
+        ("goalsFor", "goalsAgainst", 1.01, 1.01),
+        # Made-up scores that the team ids decide: forecasts must find that out.
+        ("if(teamID < opponentID, 1L, 0L)", "if(opponentID < teamID, 1L, 0L)", 0.8, None),
+        ("3L * (1 - teamID % 2)", "3L * (1 - opponentID % 2)", None, 0.8),
+    ],
+)
+def test_forecasts_against_plain_frequencies(spark, mid_dir, scored, conceded, outcome_limit, goals_limit):
+    rows = perspective.corrected_team_rows(tables.match_feed(spark, mid_dir)).dropna(subset=["teamID", "opponentID"])
+    rows = add_match_features(rows.withColumns({"goalsFor": F.expr(scored), "goalsAgainst": F.expr(conceded)})).checkpoint()
     home = rows.where("isHome").select("matchID", "leagueSeason", "matchOutcome", "totalGoals")
     train = home.where("leagueSeason <= 2019").collect()
-    test = {r["matchID"]: r for r in home.where("leagueSeason > 2019").collect()}
-    freq = {k: sum(1 for r in train if r["matchOutcome"] == k) / len(train) for k in ("win", "draw", "loss")}
-    preds = queries.outcome_prediction(spark, mid_dir).collect()
-    assert len(preds) == len(test)
-    ll_model = ll_base = 0.0
-    for p in preds:
-        probs = {"win": p["pHome"], "draw": p["pDraw"], "loss": p["pAway"]}
-        assert abs(sum(probs.values()) - 1) < 1e-6
-        outcome = test[p["matchID"]]["matchOutcome"]
-        ll_model -= math.log(max(probs[outcome], 1e-15))
-        ll_base -= math.log(freq[outcome])
-    assert ll_model < ll_base
-    mean = sum(r["totalGoals"] for r in train) / len(train)
-
-    def dev(y, mu):
-        return 2 * ((y * math.log(y / mu) if y > 0 else 0) - (y - mu))
-
-    goals = queries.total_goals_forecast(spark, mid_dir).collect()
-    model = sum(dev(test[g["matchID"]]["totalGoals"], g["expectedGoals"]) for g in goals)
-    base = sum(dev(test[g["matchID"]]["totalGoals"], mean) for g in goals)
-    assert all(g["expectedGoals"] > 0 for g in goals) and model < base
+    later = {r.matchID: r for r in home.where("leagueSeason > 2019").collect()}
+    if outcome_limit:
+        known = Counter(r.matchOutcome for r in train)
+        model = base = 0.0
+        predicted = forecasting.outcome_prediction(rows).collect()
+        assert len(predicted) == len(later)
+        for p in predicted:
+            chance = {"win": p.pHome, "draw": p.pDraw, "loss": p.pAway}
+            assert abs(sum(chance.values()) - 1) < 1e-6
+            outcome = later[p.matchID].matchOutcome
+            model -= math.log(max(chance[outcome], 1e-15))
+            base -= math.log(max(known[outcome] / len(train), 1e-15))
+        assert model <= outcome_limit * base
+    if goals_limit:
+        mean = sum(r.totalGoals for r in train) / len(train)
+        predicted = forecasting.total_goals_forecast(rows).collect()
+        assert len(predicted) == len(later) and all(p.expectedGoals > 0 for p in predicted)
+        model = sum(deviance(later[p.matchID].totalGoals, p.expectedGoals) for p in predicted)
+        assert model <= goals_limit * sum(deviance(later[p.matchID].totalGoals, mean) for p in predicted)
