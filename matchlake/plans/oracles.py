@@ -431,6 +431,123 @@ WHERE finalTeam1 IS NOT NULL AND finalTeam2 IS NOT NULL AND team1.teamId <> team
   AND (coalesce(a.goals, 0) <> finalTeam1 OR coalesce(b.goals, 0) <> finalTeam2)
 """
 
+# Matches of model tables: a season and two different known teams; each match has two rows.
+MATCH_SEQUENCES_SQL = SURVIVORS_SQL + """
+, model AS (
+  SELECT * FROM team_rows WHERE teamID <> opponentID AND leagueSeason IS NOT NULL
+), earlier AS (
+  SELECT m.matchID, m.isHome, e.matchDateTimeUTC AS t, e.matchID AS other,
+         CAST([e.gf, e.ga, e.pts, CAST(e.isHome AS INTEGER),
+               floor(date_diff('microsecond', e.matchDateTimeUTC, m.matchDateTimeUTC) / 86400000000), 1] AS DOUBLE[]) AS step
+  FROM model m JOIN model e ON e.teamID = m.teamID AND e.matchDateTimeUTC < m.matchDateTimeUTC
+  QUALIFY row_number() OVER (PARTITION BY m.matchID, m.isHome ORDER BY e.matchDateTimeUTC DESC, e.matchID DESC) <= 10
+), steps AS (
+  SELECT matchID, isHome, list(step ORDER BY t, other) AS known FROM earlier GROUP BY ALL
+), sequences AS (
+  SELECT m.*, list_concat(list_transform(range(10 - coalesce(len(known), 0)), lambda i: CAST([0, 0, 0, 0, 0, 0] AS DOUBLE[])), coalesce(known, [])) AS s
+  FROM model m LEFT JOIN steps USING (matchID, isHome)
+)
+SELECT h.matchID, CASE WHEN h.leagueSeason <= 2019 THEN 'train' ELSE 'test' END AS split,
+       h.s AS homeSequence, a.s AS awaySequence, h.outcome AS label
+FROM sequences h JOIN sequences a ON a.matchID = h.matchID AND h.isHome AND NOT a.isHome
+"""
+
+PREMATCH_FEATURES_SQL = SURVIVORS_SQL + """
+, form AS (
+  SELECT t.*, s.leagueId, avg(pts) OVER w AS form, avg(gf) OVER w AS attack, avg(ga) OVER w AS defence
+  FROM team_rows t JOIN (SELECT matchID, leagueId FROM counted) s USING (matchID) WHERE teamID IS NOT NULL
+  WINDOW w AS (PARTITION BY teamID ORDER BY matchDateTimeUTC, t.matchID, isHome ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)
+), model AS (
+  SELECT * FROM form WHERE teamID <> opponentID AND leagueSeason IS NOT NULL
+), known AS (
+  SELECT m.matchID, m.isHome, max(e.matchDateTimeUTC) AS latest, avg(e.pts) FILTER (WHERE e.leagueId = m.leagueId) AS seasonPoints,
+         count(*) FILTER (WHERE e.opponentID = m.opponentID) AS meetings,
+         avg(e.pts) FILTER (WHERE e.opponentID = m.opponentID) AS meetingPoints
+  FROM model m JOIN model e ON e.teamID = m.teamID AND e.matchDateTimeUTC < m.matchDateTimeUTC GROUP BY ALL
+), sided AS (
+  SELECT m.*, seasonPoints, coalesce(meetings, 0) AS meetings, meetingPoints,
+         CAST(floor(date_diff('microsecond', latest, matchDateTimeUTC) / 86400000000) AS INTEGER) AS rest
+  FROM model m LEFT JOIN known USING (matchID, isHome)
+), features AS (
+  SELECT h.matchID, h.leagueSeason, CASE WHEN h.leagueSeason <= 2019 THEN 'train' ELSE 'test' END AS split,
+         h.form AS homeForm, h.attack AS homeAttack, h.defence AS homeDefence,
+         a.form AS awayForm, a.attack AS awayAttack, a.defence AS awayDefence,
+         h.rest AS homeRestDays, a.rest AS awayRestDays, h.seasonPoints AS homeSeasonPoints, a.seasonPoints AS awaySeasonPoints,
+         h.meetings, h.meetingPoints, h.outcome AS label
+  FROM sided h JOIN sided a ON a.matchID = h.matchID AND h.isHome AND NOT a.isHome
+)
+SELECT * EXCLUDE (leagueSeason) FROM features
+"""
+
+FEATURE_DRIFT_REPORT_SQL = PREMATCH_FEATURES_SQL.replace("SELECT * EXCLUDE (leagueSeason) FROM features", "") + """
+, numbers AS (
+  SELECT split, leagueSeason, CAST(COLUMNS(* EXCLUDE (matchID, split, leagueSeason, label)) AS DOUBLE) FROM features
+), long AS (
+  SELECT feature, split, leagueSeason, round(x, 9) AS x
+  FROM numbers UNPIVOT INCLUDE NULLS (x FOR feature IN (
+    homeForm, homeAttack, homeDefence, awayForm, awayAttack, awayDefence, homeRestDays, awayRestDays,
+    homeSeasonPoints, awaySeasonPoints, meetings, meetingPoints))
+), points AS (
+  SELECT DISTINCT feature, x AS point FROM long WHERE x IS NOT NULL
+), training AS (
+  SELECT feature, point, count(*) FILTER (WHERE x <= point) / nullif(count(x), 0) AS share
+  FROM points JOIN long USING (feature) WHERE split = 'train' GROUP BY ALL
+), season AS (
+  SELECT feature, leagueSeason, point, count(*) FILTER (WHERE x <= point) / nullif(count(x), 0) AS share
+  FROM points JOIN long USING (feature) WHERE split = 'test' GROUP BY ALL
+), distances AS (
+  SELECT feature, s.leagueSeason, max(abs(s.share - t.share)) AS distance
+  FROM season s JOIN training t USING (feature, point) GROUP BY ALL
+), trained AS (
+  SELECT feature, avg(CAST(x IS NULL AS INTEGER)) AS trainNullShare FROM long WHERE split = 'train' GROUP BY ALL
+)
+SELECT feature, leagueSeason, count(*) AS matches, avg(CAST(x IS NULL AS INTEGER)) AS nullShare,
+       any_value(trainNullShare) AS trainNullShare, any_value(distance) AS distance
+FROM long LEFT JOIN distances USING (feature, leagueSeason) LEFT JOIN trained USING (feature)
+WHERE split = 'test' GROUP BY feature, leagueSeason
+"""
+
+LIVE_WIN_PROBABILITY_SQL = SURVIVORS_SQL + """
+, reports AS (
+  SELECT e.matchID, eventId, eventType, matchMinute AS reported, e.teamId = s.team1.teamId AS home
+  FROM live_events e JOIN scored s ON s.matchID = e.matchID AND s.team1.teamId <> s.team2.teamId AND e.teamId IN (s.team1.teamId, s.team2.teamId)
+  WHERE eventType IN ('goal', 'goal_cancelled')
+), leads AS (
+  SELECT m.matchID, m.minute,
+         count(DISTINCT eventId) FILTER (WHERE home AND eventType = 'goal') - count(DISTINCT eventId) FILTER (WHERE home AND eventType <> 'goal')
+         - count(DISTINCT eventId) FILTER (WHERE NOT home AND eventType = 'goal') + count(DISTINCT eventId) FILTER (WHERE NOT home AND eventType <> 'goal') AS lead
+  FROM (SELECT DISTINCT matchID, reported AS minute FROM reports) m JOIN reports r ON r.matchID = m.matchID AND r.reported <= m.minute
+  GROUP BY ALL
+), elements AS (
+  SELECT matchID, unnest(goals) AS g FROM counted
+), numbered AS (
+  SELECT matchID, g.matchMinute AS scoredAt, g.scoreTeam1 AS s1, g.scoreTeam2 AS s2,
+         row_number() OVER w AS k, lag(g.scoreTeam1) OVER w AS p1, lag(g.scoreTeam2) OVER w AS p2
+  FROM elements WINDOW w AS (PARTITION BY matchID ORDER BY g.scoreTeam1 + g.scoreTeam2 NULLS LAST, g.matchMinute NULLS LAST, g.goalID NULLS LAST)
+), credited AS (
+  SELECT matchID, scoredAt, CASE WHEN s1 = CASE WHEN k = 1 THEN 0 ELSE p1 END + 1 THEN 1
+                                 WHEN s2 = CASE WHEN k = 1 THEN 0 ELSE p2 END + 1 THEN -1 ELSE 0 END AS side
+  FROM numbered
+), history AS (
+  SELECT c.matchID, sign(finalTeam1 - finalTeam2) AS outcome
+  FROM counted c LEFT JOIN credited g USING (matchID)
+  WHERE matchID NOT IN (SELECT matchID FROM live_events)
+  GROUP BY c.matchID, finalTeam1, finalTeam2
+  HAVING count(*) FILTER (WHERE side = 1) = finalTeam1 AND count(*) FILTER (WHERE side = -1) = finalTeam2
+     AND count(side) = count(scoredAt)
+), stood AS (
+  SELECT minute, h.matchID, outcome, coalesce(sum(side) FILTER (WHERE scoredAt <= minute), 0) AS lead
+  FROM (SELECT DISTINCT minute FROM leads) CROSS JOIN history h LEFT JOIN credited g ON g.matchID = h.matchID
+  GROUP BY ALL
+), shares AS (
+  SELECT minute, lead, count(*) AS n, avg(CAST(outcome = 1 AS INTEGER)) AS home, avg(CAST(outcome = 0 AS INTEGER)) AS draw,
+         avg(CAST(outcome = -1 AS INTEGER)) AS away
+  FROM stood GROUP BY ALL
+)
+SELECT matchID, minute, lead, coalesce(n, 0) AS comparable, home AS pHome, draw AS pDraw, away AS pAway
+FROM leads LEFT JOIN shares USING (minute, lead)
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "top_scorers": TOP_SCORERS_SQL,
     "hat_tricks": HAT_TRICKS_SQL,
@@ -465,4 +582,8 @@ ORACLE_SQL: dict[str, str] = {
     "match_version_history": MATCH_VERSION_HISTORY_SQL,
     "late_score_corrections": LATE_SCORE_CORRECTIONS_SQL,
     "live_vs_feed_reconciliation": LIVE_VS_FEED_RECONCILIATION_SQL,
+    "match_sequences": MATCH_SEQUENCES_SQL,
+    "prematch_features": PREMATCH_FEATURES_SQL,
+    "feature_drift_report": FEATURE_DRIFT_REPORT_SQL,
+    "live_win_probability": LIVE_WIN_PROBABILITY_SQL,
 }

@@ -20,6 +20,7 @@ from matchlake.functions.times import parse_iso_timestamp
 from matchlake.operators import (
     attendance,
     cleaning,
+    drift,
     fetches,
     forecasting,
     goals,
@@ -40,7 +41,7 @@ from matchlake.plans import incremental, pipeline, refresh
 from matchlake.schema import FLATTENED_STRUCTS, PAIRED_ARRAYS, TEAM_SEASON_SUMMARY_COLUMNS
 from matchlake.sources import tables
 from matchlake.sources.layers import guarded_read, guarded_write, land_raw, read_layer, read_raw
-from matchlake.streaming import league_table, live, upserts
+from matchlake.streaming import league_table, live, upserts, win_probability
 from matchlake.streaming.changelog import work_dir
 
 log = logging.getLogger(__name__)
@@ -482,6 +483,16 @@ def prematch_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return prematch.prematch_features(_team_rows(spark, data_dir))
 
 
+def match_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both teams' ten latest matches before every match, as sequences for deep-learning models."""
+    return prematch.match_sequences(_team_rows(spark, data_dir))
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the model features of every season after training have moved from the training data."""
+    return drift.feature_drift_report(prematch.season_features(_team_rows(spark, data_dir)))
+
+
 def season_simulation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title chances of every league-season from its halfway point."""
     return simulation.season_simulation(_team_rows(spark, data_dir))
@@ -585,6 +596,11 @@ def live_league_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return league_table.live_league_table(spark, data_dir, _scored(spark, data_dir))
 
 
+def live_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome chances after every goal on the ticker, from how earlier matches in that state ended."""
+    return win_probability.live_win_probability(spark, data_dir, _scored(spark, data_dir), _counted(spark, data_dir))
+
+
 def event_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.event_arrival_windows(tables.live_events(spark, data_dir))
 

@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -18,6 +19,8 @@ TABLES = ["match_feed", "api_responses", "league_seasons", "live_events"]
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, np.ndarray)):
+        return [_norm(x) for x in v]
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         v = v.item()
     if isinstance(v, float):
