@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -154,6 +155,20 @@ def test_urls_without_a_labelled_template_follow_their_nearest_branch(spark):
     assert [found[len(urls) + i] for i in range(len(asked))] == [(None, v) for v in asked.values()]
 
 
+def test_items_named_by_plain_words_become_a_wildcard(spark):
+    """Invented paths: many different names below one node are items, large sections beside them are not."""
+    words = ["".join(pair) for pair in product("abcdef", repeat=2)]
+    urls = [f"http://w.com/user/{w}/{part}" for w in words for part in ("edit", "view")]
+    urls += [f"http://w.com/{w}" for w in words] + [f"http://w.com/news/{w}" for w in ("one", "two")] * 5
+    urls += ["http://w.com/user/" + "/".join("x" * 40), "http://w.com"]
+    rows = filter_urls(spark.createDataFrame([(u,) for u in urls], "url string").withColumn("page_id", F.col("url")), {"w.com/user/a": "block"})
+    found = {r.page_id.removeprefix("http://w.com"): (r.template, r.verdict) for r in rows.collect()}
+    assert {found[f"/user/{w}/edit"] for w in words} == {("/user/*/edit", "block")}
+    assert {found[f"/{w}"] for w in words} == {("/*", "allow")}
+    assert found["/news/one"] == ("/news/one", "allow") and found[""] == ("", "allow")
+    assert filter_urls(spark.createDataFrame([], "page_id int, url string"), {}).count() == 0
+
+
 def test_top_vectors_equal_a_full_sort(spark):
     pick = np.random.default_rng(1)
     vectors = pick.integers(-3, 4, (300, 8)).tolist() + [[2**40] * 8, [1, 2]]
