@@ -12,7 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from matchlake.llm import simhash
+from matchlake.llm import simhash, vector_search
 from matchlake.llm.repetition import drop_repetitive, repetition_report
 from matchlake.llm.shards import stratified_shards
 from matchlake.llm.simhash import drop_near_duplicates, near_duplicates, tree_pairs
@@ -169,9 +169,12 @@ def test_items_named_by_plain_words_become_a_wildcard(spark):
     assert filter_urls(spark.createDataFrame([], "page_id int, url string"), {}).count() == 0
 
 
-def test_top_vectors_equal_a_full_sort(spark):
+@pytest.mark.parametrize("large", [3, -(2**15), 2**31 - 1, -(2**31), 2**40])
+def test_top_vectors_equal_a_full_sort(spark, monkeypatch, large):
+    monkeypatch.setattr(vector_search, "QUERY_BYTES", 200)
+    monkeypatch.setattr(vector_search, "CANDIDATE_ROWS", 90)
     pick = np.random.default_rng(1)
-    vectors = pick.integers(-3, 4, (300, 8)).tolist() + [[2**40] * 8, [1, 2]]
+    vectors = pick.integers(-3, 4, (300, 8)).tolist() + [[large] * 8, [1, 2]]
     rows = list(enumerate(vectors)) + [(400, None), (None, [1] * 8)]
     df = spark.createDataFrame(rows, "vec_id bigint, vector array<bigint>").repartition(4)
     got = {(r.query_id, r.rank): (r.vec_id, r.score) for r in exact_top_k(df.where("vec_id % 10 = 0"), df, 5).collect()}
@@ -180,6 +183,7 @@ def test_top_vectors_equal_a_full_sort(spark):
         scores = [(-sum(a * b for a, b in zip(vectors[q], v)), i) for i, v in enumerate(vectors) if i != q and len(v) == 8]
         wanted |= {(q, k): (i, -s) for k, (s, i) in enumerate(sorted(scores)[:5], 1)}
     assert got == wanted
+    assert exact_top_k(df.limit(0), df, 5).count() == exact_top_k(df, df.limit(0), 5).count() == 0
 
 
 def test_shards_share_every_source(documents, texts, nothing):
