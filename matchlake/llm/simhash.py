@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,14 +16,33 @@ from matchlake.llm.components import connected_components
 from matchlake.llm.storage import store, temporary_tables
 
 SEED = 42
+GAP = re.compile(rb"[ \t-\r]")
+# Texts above this size are read in runs.
+RUN_BYTES = 4 << 20
 LEAF = 64
 ROWS_AT_ONCE = 1 << 18
 # Different fingerprints of one shard key that one task compares.
 CROWDED = 1 << 15
 
 
-def fingerprint_of(texts: list[bytes], shingle_words: int) -> np.ndarray:
-    """The 64-bit SimHash of each text over its shingles of lower-cased words, repeats included."""
+def word_runs(text: bytes, shingle_words: int) -> Iterator[bytes]:
+    """A long text in runs of whole words whose shingles, taken together, are those of the text."""
+    held, at, whole = [], 0, True
+    while at < len(text):
+        gap = GAP.search(text, at + RUN_BYTES)
+        end = gap.start() if gap else len(text)
+        held += text[at:end].split()
+        at = end
+        if len(held) >= shingle_words:
+            yield b" ".join(held)
+            # The next run repeats the words that its first shingles start with.
+            held, whole = held[len(held) - shingle_words + 1 :], False
+    if whole:
+        yield b" ".join(held)
+
+
+def shingle_bits(texts: list[bytes], shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per text, the number of its shingles and how many of their hashes set each of the 64 bits."""
     hashes, counts = [], []
     for text in texts:
         words = text.lower().split()
@@ -34,20 +54,31 @@ def fingerprint_of(texts: list[bytes], shingle_words: int) -> np.ndarray:
         hashes += [xxhash.xxh64_intdigest(line[a:b], SEED) for a, b in zip(starts, stops)]
         counts.append(n)
     counts = np.array(counts, np.int64)
-    out = np.zeros(len(texts), np.uint64)
+    ones = np.zeros((len(texts), 64), np.int64)
     full = np.flatnonzero(counts)
-    if not len(full):
-        return out
-    values = np.array(hashes, np.uint64)
-    begins = (np.cumsum(counts) - counts)[full]
-    majority = counts[full].astype(np.uint64)
-    lanes = np.uint64(0x100000001)
-    for bit in range(32):
-        # Two counters of 32 bits in one sum: for this bit and for the one 32 places up.
-        ones = 2 * np.add.reduceat((values >> np.uint64(bit)) & lanes, begins)
-        low, high = (ones & np.uint64(0xFFFFFFFF)) > majority, (ones >> np.uint64(32)) > majority
-        out[full] |= low.astype(np.uint64) << np.uint64(bit) | high.astype(np.uint64) << np.uint64(bit + 32)
-    return out
+    if len(full):
+        values = np.array(hashes, np.uint64)
+        begins = (np.cumsum(counts) - counts)[full]
+        lanes = np.uint64(0x100000001)
+        for bit in range(32):
+            # Two counters of 32 bits in one sum: for this bit and for the one 32 places up.
+            both = np.add.reduceat((values >> np.uint64(bit)) & lanes, begins)
+            ones[full, bit], ones[full, bit + 32] = both & np.uint64(0xFFFFFFFF), both >> np.uint64(32)
+    return counts, ones
+
+
+def fingerprint_of(texts: list[bytes], shingle_words: int) -> np.ndarray:
+    """The 64-bit SimHash of each text over its shingles of lower-cased words, repeats included.
+
+    Only bit counters are kept of a long text, so its length does not set the memory needed.
+    """
+    counts, ones = shingle_bits([t if len(t) <= RUN_BYTES else b"" for t in texts], shingle_words)
+    for i, text in enumerate(texts):
+        for run in word_runs(text, shingle_words) if len(text) > RUN_BYTES else ():
+            found = shingle_bits([run], shingle_words)
+            counts[i] += found[0][0]
+            ones[i] += found[1][0]
+    return np.packbits(2 * ones > counts[:, None], axis=1, bitorder="little").view(np.uint64).ravel()
 
 
 def fingerprints(df: DataFrame, shingle_words: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

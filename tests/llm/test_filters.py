@@ -60,6 +60,17 @@ def plain_fingerprint(text: str | None) -> int:
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
+@pytest.mark.parametrize("run_bytes", [1, 7, 100])
+def test_fingerprints_of_long_texts_read_in_runs(monkeypatch, texts, run_bytes):
+    monkeypatch.setattr(simhash, "RUN_BYTES", run_bytes)
+    short = [t for t in texts if len(t or "") < 5000]
+    for words in (1, 3):
+        whole = [simhash.shingle_bits([(t or "").encode()], words) for t in short]
+        expected = [sum(1 << b for b in range(64) if 2 * ones[0][b] > n[0]) for n, ones in whole]
+        assert simhash.fingerprint_of([(t or "").encode() for t in short], words).tolist() == expected
+    assert simhash.fingerprint_of([(t or "").encode() for t in short], 3).tolist() == [plain_fingerprint(t) for t in short]
+
+
 def test_near_duplicates_equal_all_pairs(documents, texts, nothing):
     got = {r.doc_id: (r.fingerprint & (1 << 64) - 1, r.component_id) for r in near_duplicates(documents).collect()}
     prints = [plain_fingerprint(t) for t in texts]
