@@ -103,3 +103,19 @@ def test_row_json_is_compact_and_complete(spark):
     text = df.select(row_json().alias("j")).first()["j"]
     parsed = json.loads(text)
     assert list(parsed) == df.columns and parsed["goals"] is None and ", " not in text
+
+
+def test_different_records_of_one_rank_are_told_apart_by_their_json(spark):
+    rows = [record(m, [goal(1, 0)], [result(1, 0)], viewers=v) for m in range(1, 40) for v in (90, 1000 + m, 90, 800)]
+    rows += [record(m, [goal(1, 0)], [result(2, 0)], viewers=1) for m in range(40, 60) for _ in range(2)]
+    found = survivors(feed(spark, rows)).collect()
+    # As text, 90 comes after 800 and 1001.
+    assert sorted((r["matchID"], r["numberOfViewers"]) for r in found) == [(m, 90 if m < 40 else 1) for m in range(1, 60)]
+
+
+def test_goals_results_and_teams_stay_behind_when_only_scores_are_needed(spark):
+    from matchlake.operators.perspective import match_team_stats_corrected
+
+    plan = match_team_stats_corrected(feed(spark, _rows(spark)))._jdf.queryExecution().optimizedPlan().toString()
+    assert "first(finalTeam1" in plan
+    assert not any(f"first({wide}#" in plan for wide in ("goals", "matchResults", "team1", "team2", "group"))
