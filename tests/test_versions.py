@@ -119,3 +119,12 @@ def test_goals_results_and_teams_stay_behind_when_only_scores_are_needed(spark):
     plan = match_team_stats_corrected(feed(spark, _rows(spark)))._jdf.queryExecution().optimizedPlan().toString()
     assert "first(finalTeam1" in plan
     assert not any(f"first({wide}#" in plan for wide in ("goals", "matchResults", "team1", "team2", "group"))
+
+
+def test_silver_sends_one_goal_and_one_result_of_each_record(spark):
+    from matchlake.operators.silver import pick_first_pairs
+
+    picked = pick_first_pairs(feed(spark, [record(1, [goal(1, 0, gid=5), goal(2, 0, gid=6)], [result(2, 0)])]))
+    assert [(r["goal_goalID"], r["result_pointsTeam1"]) for r in picked.collect()] == [(5, 2)]
+    plan = picked._jdf.queryExecution().optimizedPlan().toString()
+    assert "first(first_goals#" in plan and "first(goals#" not in plan and "first(matchResults#" not in plan
