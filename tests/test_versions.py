@@ -128,3 +128,16 @@ def test_silver_sends_one_goal_and_one_result_of_each_record(spark):
     assert [(r["goal_goalID"], r["result_pointsTeam1"]) for r in picked.collect()] == [(5, 2)]
     plan = picked._jdf.queryExecution().optimizedPlan().toString()
     assert "first(first_goals#" in plan and "first(goals#" not in plan and "first(matchResults#" not in plan
+
+
+def test_best_versions_are_found_once_for_settled_and_tied_matches(spark, scratch):
+    feed(spark, _rows(spark)).write.parquet(f"{scratch}/feed")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    # Adaptive plans show what they share only once they have run.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = final_score_table(spark.read.parquet(f"{scratch}/feed"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    # One reading finds the best ranks, one sends the settled matches' columns, one the tied records.
+    assert plan.count("FileScan") == 3
