@@ -6,7 +6,7 @@ import json
 
 from matchlake.functions.times import parse_iso_timestamp
 from matchlake.operators.goals import goal_rows
-from matchlake.operators.versions import final_score_table, survivors
+from matchlake.operators.versions import final_score_table, final_scores, merge_survivors, survivors
 from tests.records import feed, goal, record, result
 
 
@@ -141,3 +141,18 @@ def test_best_versions_are_found_once_for_settled_and_tied_matches(spark, scratc
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     # One reading finds the best ranks, one sends the settled matches' columns, one the tied records.
     assert plan.count("FileScan") == 3
+
+
+def test_merged_survivors_equal_the_choice_over_all_versions(spark):
+    df = feed(spark, _rows(spark) + [record(6, viewers=v) for v in (90, 800)])
+    first, later = df.where("lastUpdateDateTime < '2020-01-02' and coalesce(numberOfViewers, 0) <> 90"), df
+    merged = merge_survivors(survivors(first), survivors(later))
+    assert sorted(merged.collect(), key=repr) == sorted(survivors(df).select(*merged.columns).collect(), key=repr)
+    alone = merge_survivors(survivors(df.where("matchID < 3")), survivors(df.where("matchID >= 3")))
+    assert sorted(alone.collect(), key=repr) == sorted(merged.collect(), key=repr)
+
+
+def test_scores_of_chosen_records_need_no_second_choice(spark):
+    chosen = survivors(feed(spark, _rows(spark))).drop("kickoff", "lastUpdate")
+    again, kept = final_scores(chosen), final_scores(chosen, chosen=True)
+    assert sorted(kept.select(*again.columns).collect(), key=repr) == sorted(again.collect(), key=repr)
