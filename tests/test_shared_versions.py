@@ -10,6 +10,7 @@ from tests.records import feed, goal, record, result
 NAMES = [
     "kickoff_slot_profile",
     "biggest_wins",
+    "home_away_split",
 ]
 
 
