@@ -11,6 +11,7 @@ NAMES = [
     "kickoff_slot_profile",
     "biggest_wins",
     "home_away_split",
+    "clean_sheet_summary",
 ]
 
 
