@@ -12,6 +12,7 @@ NAMES = [
     "biggest_wins",
     "home_away_split",
     "clean_sheet_summary",
+    "league_season_summary",
 ]
 
 
