@@ -13,6 +13,7 @@ NAMES = [
     "home_away_split",
     "clean_sheet_summary",
     "league_season_summary",
+    "league_standings",
 ]
 
 
