@@ -14,6 +14,7 @@ NAMES = [
     "clean_sheet_summary",
     "league_season_summary",
     "league_standings",
+    "season_completion",
 ]
 
 
