@@ -15,6 +15,7 @@ NAMES = [
     "league_season_summary",
     "league_standings",
     "season_completion",
+    "score_consistency_check",
 ]
 
 
