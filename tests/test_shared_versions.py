@@ -16,6 +16,7 @@ NAMES = [
     "league_standings",
     "season_completion",
     "score_consistency_check",
+    "match_team_stats_corrected",
 ]
 
 
