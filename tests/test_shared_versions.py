@@ -17,6 +17,7 @@ NAMES = [
     "season_completion",
     "score_consistency_check",
     "match_team_stats_corrected",
+    "final_score",
 ]
 
 
